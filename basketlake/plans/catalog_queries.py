@@ -10,7 +10,7 @@ from basketlake.functions.dates import run_date_stamp
 from basketlake.functions.text import normalize_label, normalize_product_name
 from basketlake.operators import catalog
 from basketlake.operators.quality import foreign_key_violations
-from basketlake.plans.silver import label_coverage
+from basketlake.plans.silver import SILVER_PRODUCTS_SQL, label_coverage
 from basketlake.plans.tables import LakeTables
 from basketlake.sources import catalog_api
 
@@ -100,3 +100,62 @@ def run_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot partition value (UTC ISO date) of every API fetch."""
     pages = LakeTables(spark, source_dir).catalog_pages
     return pages.select("fetch_id", run_date_stamp(F.col("fetched_at")).alias("run_partition"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standalone SQL (DuckDB dialect, source tables as views) stating each result, for tests.
+
+_PRODUCT_COLS = "product_id, product_name, aisle_id, department_id"
+
+FILTER_PRODUCTS_DEPT4_SQL = f"SELECT {_PRODUCT_COLS} FROM ({SILVER_PRODUCTS_SQL}) WHERE department_id = 4"
+
+FILTERED_TOTAL_SQL = f"""
+SELECT 'department_4' AS case_name, count(*) FILTER (WHERE department_id = 4) AS total FROM ({SILVER_PRODUCTS_SQL})
+UNION ALL SELECT 'department_0', count(*) FILTER (WHERE department_id = 0) FROM ({SILVER_PRODUCTS_SQL})
+UNION ALL SELECT 'none', count(*) FROM ({SILVER_PRODUCTS_SQL})"""
+
+LIST_PRODUCTS_PAGE_SQL = f"""
+WITH m AS (SELECT {_PRODUCT_COLS} FROM ({SILVER_PRODUCTS_SQL}) WHERE department_id = 4)
+SELECT (SELECT count(*) FROM m) AS total, CAST(3 AS INTEGER) AS page, CAST(100 AS INTEGER) AS page_size, m.*
+FROM m ORDER BY product_id LIMIT 100 OFFSET 200"""
+
+PRODUCT_LOOKUP_TRAIN_SQL = f"""
+SELECT {_PRODUCT_COLS} FROM ({SILVER_PRODUCTS_SQL})
+WHERE product_id IN (SELECT product_id FROM order_products_train WHERE product_id IS NOT NULL)"""
+
+ENRICH_PRODUCTS_SQL = """
+WITH a AS (SELECT DISTINCT aisle_id, aisle FROM aisles WHERE run_date = DATE '2026-03-16'),
+     d AS (SELECT DISTINCT department_id, department FROM departments WHERE run_date = DATE '2026-03-16')
+SELECT p.product_id, p.product_name, p.aisle_id, p.department_id, a.aisle, d.department
+FROM products p LEFT JOIN a ON a.aisle_id = p.aisle_id LEFT JOIN d ON d.department_id = p.department_id
+WHERE p.run_date = DATE '2026-03-16'"""
+
+FOREIGN_KEY_VIOLATIONS_SQL = """
+SELECT product_id, run_date, 'aisle_id' AS fk, aisle_id AS value FROM products
+WHERE aisle_id IS NOT NULL AND aisle_id NOT IN (SELECT aisle_id FROM aisles)
+UNION ALL
+SELECT product_id, run_date, 'department_id', department_id FROM products
+WHERE department_id IS NOT NULL AND department_id NOT IN (SELECT department_id FROM departments)"""
+
+JOIN_COVERAGE_SQL = f"""
+SELECT count(*) AS products, count(*) FILTER (WHERE aisle IS NULL) AS null_aisle,
+       count(*) FILTER (WHERE department IS NULL) AS null_department
+FROM ({SILVER_PRODUCTS_SQL})"""
+
+LIST_DEPARTMENTS_SQL = """
+WITH d AS (SELECT department_id, department, row_number() OVER (
+             PARTITION BY department_id ORDER BY run_date DESC, department) AS rn FROM departments)
+SELECT CAST(row_number() OVER (ORDER BY department_id) AS INTEGER) AS position, department_id, department
+FROM d WHERE rn = 1"""
+
+NORMALIZED_AISLE_LABELS_SQL = """
+SELECT aisle_id, run_date, aisle, regexp_replace(lower(aisle), '^ +| +$', '', 'g') AS label_clean FROM aisles"""
+
+NORMALIZED_PRODUCT_NAMES_SQL = """
+SELECT product_id, run_date, product_name,
+       regexp_replace(regexp_replace(lower(product_name), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'),
+                      '^ +| +$', '', 'g') AS name_clean
+FROM products WHERE product_name IS NOT NULL"""
+
+RUN_PARTITIONS_SQL = """
+SELECT fetch_id, strftime(timezone('UTC', fetched_at), '%Y-%m-%d') AS run_partition FROM catalog_pages"""

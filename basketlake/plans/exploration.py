@@ -8,7 +8,8 @@ from basketlake.contracts import (BRONZE_ORDERS, SILVER_ORDER_ITEMS, SILVER_ORDE
                                   SILVER_PRODUCTS)
 from basketlake.operators import explore, filters, quality
 from basketlake.operators.dedup import dedup_by_composite_key, dedup_by_key
-from basketlake.plans.silver import audit_columns
+from basketlake.plans.silver import (SILVER_ORDER_ITEMS_PRIOR_SQL, SILVER_ORDERS_SQL,
+                                     SILVER_PRODUCTS_SQL, audit_columns)
 from basketlake.plans.tables import LakeTables
 from basketlake.sources.lake import parquet_scan
 from basketlake.session import table_path
@@ -132,3 +133,149 @@ def data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float
 def silver_orders_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return LakeTables(spark, source_dir).silver_orders.select(*[f for f in SILVER_ORDERS.columns])
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standalone SQL (DuckDB dialect, source tables as views) stating each result, for tests.
+
+PROJECT_COLUMNS_SQL = "SELECT user_id, order_id, order_number FROM basket_orders"
+
+REQUIRE_NOT_NULL_SQL = """
+SELECT * FROM order_products_prior WHERE order_id IS NOT NULL AND product_id IS NOT NULL"""
+
+RANGE_FILTER_SQL = """
+SELECT * FROM basket_orders WHERE order_dow BETWEEN 0 AND 6 AND order_hour_of_day BETWEEN 0 AND 23"""
+
+MEMBERSHIP_FILTER_SQL = "SELECT * FROM order_products_prior WHERE reordered IN (0, 1)"
+
+MINIMUM_FILTER_SQL = "SELECT * FROM order_products_train WHERE add_to_cart_order >= 1"
+
+NULL_KEY_REJECTS_SQL = "SELECT * FROM basket_orders WHERE order_id IS NULL OR user_id IS NULL"
+
+DEDUP_BY_KEY_SQL = """
+SELECT order_id, user_id, eval_set, order_number, order_dow, order_hour_of_day,
+       days_since_prior_order, run_date
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY run_date DESC NULLS LAST, user_id ASC NULLS LAST, eval_set ASC NULLS LAST,
+                 order_number ASC NULLS LAST, order_dow ASC NULLS LAST,
+                 order_hour_of_day ASC NULLS LAST, days_since_prior_order ASC NULLS LAST) AS rn
+      FROM basket_orders WHERE order_id IS NOT NULL)
+WHERE rn = 1"""
+
+DEDUP_BY_COMPOSITE_KEY_SQL = """
+SELECT order_id, product_id, add_to_cart_order, reordered, run_date
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY order_id, product_id
+        ORDER BY run_date DESC NULLS LAST, add_to_cart_order ASC NULLS LAST, reordered ASC NULLS LAST) AS rn
+      FROM order_products_prior WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
+WHERE rn = 1"""
+
+AUDIT_COLUMNS_SQL = """
+SELECT *, TIMESTAMP '2026-03-24 00:00:00' AS _silver_ts FROM order_products_train"""
+
+PARQUET_SCAN_SQL = "SELECT * FROM order_products_prior WHERE run_date = DATE '2026-03-16'"
+
+ORDERS_BY_EVAL_SET_SQL = f"""
+SELECT eval_set, count(*) AS n FROM ({SILVER_ORDERS_SQL}) GROUP BY eval_set"""
+
+GLOBAL_REORDER_RATE_SQL = f"""
+SELECT count(*) AS lines, avg(reordered) AS reorder_rate FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL})"""
+
+TABLE_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{t}') AS cols"
+    for t in SOURCE_TABLES)
+
+_PROFILE = [("order_id", "bigint", False), ("user_id", "bigint", False), ("eval_set", "string", False),
+            ("order_number", "int", False), ("order_dow", "smallint", False),
+            ("order_hour_of_day", "smallint", False), ("days_since_prior_order", "double", True),
+            ("run_date", "date", False)]
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, "
+    + (f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c})) AS nulls, "
+       f"count(DISTINCT {c}) FILTER (WHERE NOT isnan({c})) AS distinct_values "
+       if nan else f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(DISTINCT {c}) AS distinct_values ")
+    + "FROM basket_orders" for c, t, nan in _PROFILE)
+
+ORDERS_PER_USER_SQL = f"""
+SELECT n_orders, count(*) AS users
+FROM (SELECT user_id, count(*) AS n_orders FROM ({SILVER_ORDERS_SQL}) GROUP BY user_id)
+GROUP BY n_orders"""
+
+PRODUCT_LONG_TAIL_SQL = f"""
+WITH p AS (SELECT product_id, count(*) AS purchases FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL}) GROUP BY product_id)
+SELECT product_id, purchases,
+       row_number() OVER (ORDER BY purchases DESC, product_id) AS rank,
+       sum(purchases) OVER (ORDER BY purchases DESC, product_id ROWS UNBOUNDED PRECEDING)
+         / (SELECT sum(purchases) FROM p) AS cumulative_share
+FROM p"""
+
+REORDER_RATE_BY_DEPARTMENT_SQL = f"""
+SELECT p.department, count(*) AS lines, CAST(sum(CASE WHEN l.reordered = 1 THEN 1 ELSE 0 END) AS BIGINT) AS reorders,
+       sum(CASE WHEN l.reordered = 1 THEN 1 ELSE 0 END) / count(*) AS reorder_rate
+FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL}) l LEFT JOIN ({SILVER_PRODUCTS_SQL}) p USING (product_id)
+GROUP BY p.department"""
+
+ORDER_TIME_PATTERNS_SQL = f"""
+SELECT order_dow, order_hour_of_day, count(*) AS n FROM ({SILVER_ORDERS_SQL})
+GROUP BY order_dow, order_hour_of_day"""
+
+NULL_RATE_GATE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_rate, "
+    f"count(*) FILTER (WHERE {c} IS NULL) / count(*) <= 0.02 AS passed FROM order_products_prior"
+    for c in ["order_id", "product_id", "add_to_cart_order", "reordered", "run_date"])
+
+JOIN_CARDINALITY_GATE_SQL = """
+WITH l AS (SELECT order_id, count(*) AS n FROM order_products_prior WHERE order_id IS NOT NULL GROUP BY order_id),
+     r AS (SELECT order_id, count(*) AS n FROM basket_orders WHERE order_id IS NOT NULL GROUP BY order_id),
+     j AS (SELECT l.n AS ln, r.n AS rn FROM l FULL OUTER JOIN r USING (order_id))
+SELECT CAST(coalesce(sum(ln), 0) AS BIGINT) AS left_rows, CAST(coalesce(sum(rn), 0) AS BIGINT) AS right_rows,
+       count(ln) AS left_keys, count(rn) AS right_keys,
+       count(*) FILTER (WHERE ln IS NOT NULL AND rn IS NOT NULL) AS matched_keys,
+       CAST(coalesce(sum(ln * rn), 0) AS BIGINT) AS joined_rows,
+       CAST(coalesce(sum(ln) FILTER (WHERE rn IS NULL), 0) AS BIGINT) AS unmatched_left_rows,
+       coalesce(sum(ln * rn), 0) <= coalesce(sum(ln), 0) AS passed
+FROM j"""
+
+TAG_REJECTIONS_SQL = """
+WITH ranked AS (
+  SELECT *, CASE WHEN order_id IS NULL THEN NULL ELSE row_number() OVER (
+      PARTITION BY order_id
+      ORDER BY run_date DESC NULLS LAST, user_id ASC NULLS LAST, eval_set ASC NULLS LAST,
+               order_number ASC NULLS LAST, order_dow ASC NULLS LAST,
+               order_hour_of_day ASC NULLS LAST, days_since_prior_order ASC NULLS LAST) END AS rn
+  FROM basket_orders
+), tagged AS (
+  SELECT order_id, user_id, order_dow, order_hour_of_day, run_date,
+         list_filter([CASE WHEN order_id IS NULL THEN 'null_order_id' END,
+                      CASE WHEN user_id IS NULL THEN 'null_user_id' END,
+                      CASE WHEN NOT coalesce(order_dow BETWEEN 0 AND 6, false) THEN 'bad_order_dow' END,
+                      CASE WHEN NOT coalesce(order_hour_of_day BETWEEN 0 AND 23, false) THEN 'bad_hour' END,
+                      CASE WHEN order_id IS NOT NULL AND rn > 1 THEN 'duplicate' END], lambda x: x IS NOT NULL) AS reasons
+  FROM ranked
+)
+SELECT * FROM tagged WHERE len(reasons) > 0"""
+
+ENFORCE_CONTRACT_SQL = """
+WITH k AS (SELECT order_id, count(*) AS n FROM basket_orders WHERE order_id IS NOT NULL GROUP BY order_id),
+rules AS (
+  SELECT o.*, list_filter([CASE WHEN o.order_id IS NULL THEN 'not_null_order_id' END,
+                           CASE WHEN o.user_id IS NULL THEN 'not_null_user_id' END,
+                           CASE WHEN length(o.eval_set) > 10 THEN 'eval_set_length' END,
+                           CASE WHEN k.n > 1 THEN 'duplicate_key' END], lambda x: x IS NOT NULL) AS broken
+  FROM basket_orders o LEFT JOIN k USING (order_id)
+)
+SELECT rule, order_id, user_id, eval_set, order_number, run_date
+FROM (SELECT *, unnest(broken) AS rule FROM rules)"""
+
+EXPECTATION_CHECKS_SQL = """
+SELECT 'orders_columns' AS check_name, CAST(0 AS BIGINT) AS failures, true AS passed
+UNION ALL SELECT 'orders_ids_not_null', count(*) FILTER (WHERE order_id IS NULL OR user_id IS NULL),
+                 count(*) FILTER (WHERE order_id IS NULL OR user_id IS NULL) = 0 FROM basket_orders
+UNION ALL SELECT 'products_columns', 0, true
+UNION ALL SELECT 'products_id_not_null', count(*) FILTER (WHERE product_id IS NULL),
+                 count(*) FILTER (WHERE product_id IS NULL) = 0 FROM products
+UNION ALL SELECT 'prior_reordered_domain', count(*) FILTER (WHERE reordered IS NULL OR reordered NOT IN (0, 1)),
+                 count(*) FILTER (WHERE reordered IS NULL OR reordered NOT IN (0, 1)) = 0 FROM order_products_prior"""

@@ -10,6 +10,8 @@ from basketlake.operators import recommend as rec
 from basketlake.operators import reorder_model as rm
 from basketlake.operators import similarity as sim
 from basketlake.operators.clickstream import parse_click_events, sessions_by_id, sessions_by_gap
+from basketlake.plans.silver import (SILVER_ORDER_ITEMS_PRIOR_SQL, SILVER_ORDER_ITEMS_TRAIN_SQL,
+                                     SILVER_ORDERS_SQL, SILVER_PRODUCTS_SQL)
 from basketlake.plans.tables import LakeTables
 from basketlake.session import new_work_dir
 
@@ -202,3 +204,89 @@ def feature_ablation(spark: SparkSession, source_dir: str, trees: int = 30) -> D
     best = min(range(len(rows)), key=lambda i: (-(rows[i][2] or -1.0), rows[i][1]))
     return spark.createDataFrame([r + (i == best,) for i, r in enumerate(rows)],
                                  "feature_set string, features int, f1 double, auc double, champion boolean")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standalone SQL (DuckDB dialect, source tables as views) stating each result, for tests.
+
+PURCHASE_HISTORY_SQL = f"""
+SELECT l.order_id, l.product_id, o.user_id, o.order_number, o.order_dow, o.order_hour_of_day,
+       o.days_since_prior_order, l.add_to_cart_order, l.reordered, p.product_name_clean, p.aisle, p.department
+FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL}) l
+JOIN ({SILVER_ORDERS_SQL}) o ON o.order_id = l.order_id AND o.eval_set = 'prior'
+LEFT JOIN ({SILVER_PRODUCTS_SQL}) p ON p.product_id = l.product_id"""
+
+_PRIOR_COUNTS = f"""(SELECT user_id, count(*) AS user_orders FROM ({SILVER_ORDERS_SQL})
+                    WHERE eval_set = 'prior' GROUP BY user_id)"""
+
+USER_PRODUCT_REORDER_RATE_SQL = f"""
+WITH h AS ({PURCHASE_HISTORY_SQL}),
+     pairs AS (SELECT user_id, product_id, count(*) AS times_bought FROM h GROUP BY user_id, product_id)
+SELECT pairs.user_id, product_id, times_bought, c.user_orders, times_bought / c.user_orders AS rate
+FROM pairs LEFT JOIN {_PRIOR_COUNTS} c USING (user_id)"""
+
+DAYS_SINCE_LAST_PURCHASE_SQL = f"""
+WITH h AS ({PURCHASE_HISTORY_SQL})
+SELECT user_id, product_id, order_number AS last_order_number, days_since_prior_order AS value
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, product_id
+                                   ORDER BY order_number DESC, order_id DESC) AS rn FROM h)
+WHERE rn = 1"""
+
+USER_AVG_ORDER_SIZE_SQL = f"""
+WITH h AS ({PURCHASE_HISTORY_SQL})
+SELECT user_id, count(*) AS orders, avg(n) AS avg_order_size
+FROM (SELECT user_id, order_id, count(*) AS n FROM h GROUP BY user_id, order_id) GROUP BY user_id"""
+
+PRODUCT_GLOBAL_REORDER_RATE_SQL = f"""
+SELECT product_id, count(*) AS lines, avg(reordered) AS rate FROM ({PURCHASE_HISTORY_SQL}) GROUP BY product_id"""
+
+ADD_TO_CART_ORDER_MEAN_SQL = f"""
+SELECT product_id, avg(add_to_cart_order) AS value FROM ({PURCHASE_HISTORY_SQL}) GROUP BY product_id"""
+
+ORDER_TIME_FEATURES_SQL = f"""
+SELECT user_id, order_id, order_dow, order_hour_of_day
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY order_number DESC, order_id DESC) AS rn
+      FROM ({SILVER_ORDERS_SQL}) WHERE eval_set = 'train')
+WHERE rn = 1"""
+
+PRODUCT_ATTRIBUTE_FEATURES_SQL = f"""
+WITH p AS ({SILVER_PRODUCTS_SQL}),
+     d AS (SELECT department, CAST(row_number() OVER (ORDER BY department) - 1 AS INTEGER) AS code
+           FROM (SELECT DISTINCT department FROM p WHERE department IS NOT NULL)),
+     a AS (SELECT aisle, CAST(row_number() OVER (ORDER BY aisle) - 1 AS INTEGER) AS code
+           FROM (SELECT DISTINCT aisle FROM p WHERE aisle IS NOT NULL))
+SELECT p.product_id,
+       CASE WHEN regexp_matches(p.product_name_clean, '(^|[^\\p{{L}}\\p{{N}}])organic([^\\p{{L}}\\p{{N}}]|$)')
+            THEN 1 ELSE 0 END AS is_organic,
+       d.code AS department_encoded, a.code AS aisle_encoded
+FROM p LEFT JOIN d USING (department) LEFT JOIN a USING (aisle)"""
+
+INTERACTION_MATRIX_SQL = f"""
+SELECT user_id, product_id, count(*) AS purchases FROM ({PURCHASE_HISTORY_SQL}) GROUP BY user_id, product_id"""
+
+PRODUCT_TFIDF_SQL = f"""
+WITH p AS ({SILVER_PRODUCTS_SQL}),
+     docs AS (SELECT product_id, regexp_extract_all(concat_ws(' ', product_name_clean, aisle, department),
+                                                     '[\\p{{L}}\\p{{N}}]+') AS terms FROM p),
+     tf AS (SELECT product_id, lower(term) AS term, count(*) AS tf
+            FROM (SELECT product_id, unnest(terms) AS term FROM docs) GROUP BY product_id, lower(term)),
+     df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+     n AS (SELECT count(*) AS n FROM p)
+SELECT tf.product_id, tf.term, tf.tf * ln((n.n + 1) / (df.df + 1)) AS weight
+FROM tf JOIN df USING (term), n
+WHERE tf.tf * ln((n.n + 1) / (df.df + 1)) <> 0"""
+
+SIMILAR_PRODUCTS_SQL = f"""
+WITH v AS ({PRODUCT_TFIDF_SQL}),
+     norms AS (SELECT product_id, sqrt(sum(weight * weight)) AS norm FROM v GROUP BY product_id),
+     u AS (SELECT v.product_id, term, weight / norm AS w FROM v JOIN norms USING (product_id)),
+     s AS (SELECT a.product_id AS p, b.product_id AS q, round(sum(a.w * b.w), 6) AS similarity
+           FROM u a JOIN u b ON a.term = b.term AND a.product_id <> b.product_id GROUP BY a.product_id, b.product_id)
+SELECT p AS product_id, CAST(rank AS INTEGER) AS rank, q AS similar_product_id, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY p ORDER BY similarity DESC, q) AS rank FROM s WHERE similarity > 0)
+WHERE rank <= 50"""
+
+POPULARITY_BASELINE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY purchases DESC, product_id) AS INTEGER) AS rank, product_id, purchases
+FROM (SELECT product_id, count(*) AS purchases FROM ({PURCHASE_HISTORY_SQL}) GROUP BY product_id)
+ORDER BY purchases DESC, product_id LIMIT 20"""
