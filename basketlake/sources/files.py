@@ -14,7 +14,10 @@ from basketlake.functions.casting import safe_cast
 from basketlake.operators.dedup import keep_first
 from basketlake.operators.catalog import head_sample
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Headered, quotes doubled inside quoted fields, and text kept exactly (Spark's writer trims
+# leading and trailing white space unless told otherwise).
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
