@@ -92,7 +92,7 @@ def sessions_by_id(events: DataFrame) -> DataFrame:
         F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_type") == "view").alias("views"))
-    return s.withColumn("duration_ms", millis_between("session_start", "session_end"))
+    return s.withColumn("duration_ms", millis_between("session_start", "session_end").cast("bigint"))
 
 
 def millis_between(start: str, end: str) -> Column:
@@ -113,8 +113,9 @@ def sessions_by_gap(events: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     e = (events.select(user, ts)
          .withColumn("_t", F.unix_micros(F.col(ts)))
          .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000))))
+    # RANGE frames treat events with equal times as peers, so ties never change the result.
     in_bucket = Window.partitionBy(user, "_b").orderBy("_t")
-    e = e.withColumn("_prev", F.lag("_t").over(in_bucket))
+    e = e.withColumn("_prev", F.max("_t").over(in_bucket.rangeBetween(Window.unboundedPreceding, -1)))
     # Latest event time of every earlier bucket of the shopper (one row per bucket).
     per_bucket = e.groupBy(user, "_b").agg(F.max("_t").alias("_bmax"))
     earlier = Window.partitionBy(user).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -125,7 +126,7 @@ def sessions_by_gap(events: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     # Session start of each event: latest start at or before it in the bucket, else the
     # last start of earlier buckets.
     e = e.withColumn("_s", F.max(F.when(F.col("_start"), F.col("_t"))).over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+        in_bucket.rangeBetween(Window.unboundedPreceding, 0)))
     last_start = e.groupBy(user, "_b").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_lb"))
     last_start = last_start.withColumn("_carry", F.max("_lb").over(earlier))
     e = e.join(last_start.select(user, "_b", "_carry"), [user, "_b"], "inner")
