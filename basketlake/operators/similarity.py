@@ -36,27 +36,42 @@ def normalized(vectors: DataFrame) -> DataFrame:
             .select("product_id", "term", (F.col("weight") / F.col("_norm")).alias("w")))
 
 
-def _pair_scores(unit: DataFrame, terms: DataFrame | None = None) -> DataFrame:
-    """Cosine similarity of products sharing at least one of ``terms`` (all terms when None).
+def _pair_scores(unit: DataFrame) -> DataFrame:
+    """Cosine similarity of every unordered pair sharing a term, each pair scored once.
 
-    Contributions per shared term are summed per pair; only terms in ``terms`` generate
-    candidate pairs, while the score of a candidate always uses all its shared terms.
+    Contributions per shared term are summed for ``p < q`` only, then emitted in both
+    directions, which halves the shuffled rows of a symmetric product.
     """
-    gen = unit if terms is None else unit.join(terms, "term", "left_semi")
+    a = unit.select(F.col("product_id").alias("p"), "term", F.col("w").alias("wp"))
+    b = unit.select(F.col("product_id").alias("q"), "term", F.col("w").alias("wq"))
+    dots = a.join(b, "term").filter(F.col("p") < F.col("q"))
+    half = dots.groupBy("p", "q").agg(F.sum(F.col("wp") * F.col("wq")).alias("sim"))
+    return half.unionByName(half.select(F.col("q").alias("p"), F.col("p").alias("q"), "sim"))
+
+
+def _term_maps(unit: DataFrame) -> DataFrame:
+    """Each product's unit vector as a term-to-weight map (bounded by its own terms)."""
+    return unit.groupBy("product_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "w"))).alias("m"))
+
+
+def _candidate_scores(unit: DataFrame, terms: DataFrame) -> DataFrame:
+    """Exact cosine of the pairs that share one of ``terms``, each pair scored once.
+
+    Candidates come only from ``terms``; the score is the full dot product of both vectors,
+    read from per-product term maps, so one row per candidate pair is joined.
+    """
+    gen = unit.join(terms, "term", "left_semi").select("product_id", "term")
     a = gen.select(F.col("product_id").alias("p"), "term")
     b = gen.select(F.col("product_id").alias("q"), "term")
-    candidates = a.join(b, "term").filter(F.col("p") != F.col("q")).select("p", "q").distinct()
-    if terms is None:
-        la = unit.select(F.col("product_id").alias("p"), "term", F.col("w").alias("wp"))
-        lb = unit.select(F.col("product_id").alias("q"), "term", F.col("w").alias("wq"))
-        dots = la.join(lb, "term").filter(F.col("p") != F.col("q"))
-        return dots.groupBy("p", "q").agg(F.sum(F.col("wp") * F.col("wq")).alias("sim"))
-    # Exact score of each candidate pair from the full vectors of both products.
-    vp = unit.select(F.col("product_id").alias("p"), "term", F.col("w").alias("wp"))
-    vq = unit.select(F.col("product_id").alias("q"), "term", F.col("w").alias("wq"))
-    left = candidates.join(vp, "p")
-    dots = left.join(vq, ["q", "term"])
-    return dots.groupBy("p", "q").agg(F.sum(F.col("wp") * F.col("wq")).alias("sim"))
+    candidates = a.join(b, "term").filter(F.col("p") < F.col("q")).select("p", "q").distinct()
+    maps = _term_maps(unit)
+    scored = (candidates.join(maps.select(F.col("product_id").alias("p"), F.col("m").alias("mp")), "p")
+              .join(maps.select(F.col("product_id").alias("q"), F.col("m").alias("mq")), "q"))
+    dot = F.aggregate(F.map_entries("mp"), F.lit(0.0),
+                      lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at("mq", e["key"]), F.lit(0.0)))
+    half = scored.select("p", "q", dot.alias("sim"))
+    return half.unionByName(half.select(F.col("q").alias("p"), F.col("p").alias("q"), "sim"))
 
 
 def _top_n(scores: DataFrame, n: int) -> DataFrame:
@@ -76,16 +91,19 @@ def similar_products(vectors: DataFrame, n: int = 50) -> DataFrame:
     return _top_n(_pair_scores(normalized(vectors)), n)
 
 
-def approx_similar_products(vectors: DataFrame, n: int = 50, max_df_share: float = 0.05) -> DataFrame:
+def approx_similar_products(vectors: DataFrame, n: int = 50, max_df_share: float = 0.05,
+                            min_df_cap: int | None = None) -> DataFrame:
     """Near neighbours with exact scores, finding candidates only through rarer terms.
 
-    Terms held by more than ``max_df_share`` of products (labels such as a department
-    word) do not generate candidate pairs, which bounds every term group; each candidate
-    is still scored exactly over all shared terms, and ranks follow the stated order.
+    Terms held by more than ``max_df_share`` of products (words of a department label, size
+    units) do not generate candidate pairs, which bounds the pairs each term group emits.
+    The cap never drops below ``min_df_cap`` (default 4 x n): a small catalog needs its
+    common terms to fill n neighbours, and there their cost is small anyway. Each candidate
+    is scored exactly over all shared terms, and ranks follow the stated order.
     """
     unit = normalized(vectors)
     n_docs = vectors.select("product_id").distinct().count()
-    limit = max(2, int(max_df_share * n_docs))
+    limit = max(int(max_df_share * n_docs), min_df_cap if min_df_cap is not None else 4 * n, 2)
     rare = (unit.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
             .filter(F.col("df") <= limit).select("term"))
-    return _top_n(_pair_scores(unit, rare), n)
+    return _top_n(_candidate_scores(unit, rare), n)
