@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlake.contracts import (BRONZE_ORDERS, SILVER_ORDER_ITEMS, SILVER_ORDERS,
                                   SILVER_PRODUCTS)
 from basketlake.operators import explore, filters, quality
 from basketlake.operators.dedup import dedup_by_composite_key, dedup_by_key
 from basketlake.plans.silver import (SILVER_ORDER_ITEMS_PRIOR_SQL, SILVER_ORDERS_SQL,
-                                     SILVER_PRODUCTS_SQL, audit_columns)
+                                     SILVER_PRODUCTS_SQL, audit_columns, run_stamp)
 from basketlake.plans.tables import LakeTables
-from basketlake.sources.lake import parquet_scan
+from basketlake.session import new_work_dir
+from basketlake.sources.lake import lake_path, parquet_scan, write_quarantine
 from basketlake.session import table_path
 
 SOURCE_TABLES = ["basket_orders", "order_products_prior", "order_products_train", "products",
@@ -105,9 +107,12 @@ def lines_to_orders_cardinality(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def order_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rejected order rows with every reason they fail cleaning."""
-    tagged = quality.tag_order_rejections(LakeTables(spark, source_dir).orders)
+    """Rejected order rows with every reason they fail cleaning, written to quarantine."""
+    t = LakeTables(spark, source_dir)
+    tagged = quality.tag_order_rejections(t.orders)
     _, rejected = quality.split_rejections(tagged)
+    path = lake_path(new_work_dir(spark, "order-rejections"), "quarantine", "orders")
+    write_quarantine(rejected, path, F.array_join("reasons", ","), "rejections", run_stamp(t.run_ts))
     return rejected.select("order_id", "user_id", "order_dow", "order_hour_of_day", "run_date", "reasons")
 
 
@@ -120,6 +125,25 @@ def sample_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.expectation_checks(t.orders, t.products, t.prior)
 
 
+def run_data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float = 0.05) -> DataFrame:
+    """The layer gate as a pipeline step: writes the report, quarantines the rows behind
+    failed null-rate checks with their reasons, and fails the run when any check failed."""
+    report = data_quality_gate(spark, source_dir, max_null_rate).checkpoint(eager=True)
+    root = new_work_dir(spark, "quality-gate")
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    failed = [r["name"] for r in report.filter(~F.col("passed") & (F.col("check_name") == "null_rate")).collect()]
+    t = LakeTables(spark, source_dir)
+    sources = {"basket_orders": t.orders, "order_products_prior": t.prior, "products": t.products}
+    for name in failed:
+        table, column = name.split(".", 1)
+        col = F.col(column)
+        missing = col.isNull() | F.isnan(col) if column == "days_since_prior_order" else col.isNull()
+        rows = sources[table].filter(missing)
+        write_quarantine(rows, lake_path(root, "quarantine", table), f"null_rate {column}", "quality-gate")
+    quality.enforce_gate(report)
+    return report
+
+
 def data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float = 0.05) -> DataFrame:
     """Layer gate report: bronze null rates, silver schemas and the silver-to-gold join ratio."""
     t = LakeTables(spark, source_dir)

@@ -62,7 +62,10 @@ def product_tfidf(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def similar_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sim.similar_products(LakeTables(spark, source_dir).tfidf, 50)
+    """Top-50 neighbours per product, written as the lookup table and read back."""
+    path = new_work_dir(spark, "similar-products")
+    sim.similar_products(LakeTables(spark, source_dir).tfidf, 50).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def approx_similar_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,9 +115,14 @@ def als_recommend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def evaluate_recommenders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the recommenders; the table is written with the best method by precision marked."""
     t = LakeTables(spark, source_dir)
     similar = sim.similar_products(t.tfidf, 50)
-    return rec.evaluate_recommenders(t.history, similar, t.silver_orders, 10)
+    table = rec.evaluate_recommenders(t.history, similar, t.silver_orders, 10).checkpoint(eager=True)
+    best = table.orderBy(F.col("precision_at_10").desc(), F.col("method")).limit(1).collect()[0]["method"]
+    path = new_work_dir(spark, "recommender-comparison")
+    table.withColumn("best", F.col("method") == F.lit(best)).write.mode("overwrite").parquet(path)
+    return table
 
 
 def parse_click_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,13 +170,20 @@ def _fit(spark: SparkSession, source_dir: str, features=None, trees: int = 40):
 
 
 def train_reorder_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the reorder classifier, save it and score the train orders' candidates."""
+    """Fit the reorder classifier, save it with its splits, score the train orders'
+    candidates and record the run's F1, precision, recall and AUC."""
     t, training, test, model, features = _fit(spark, source_dir)
     root = new_work_dir(spark, "reorder-model")
     model.write().overwrite().save(f"{root}/model")
+    training.write.mode("overwrite").partitionBy("split").parquet(f"{root}/splits/training")
+    test.write.mode("overwrite").parquet(f"{root}/splits/test")
     scored = rm.score(model, test, features)
     scored.write.mode("overwrite").parquet(f"{root}/scores")
     out = spark.read.parquet(f"{root}/scores")
+    m = rm.run_metrics(out)
+    spark.createDataFrame([(m["f1"], m["precision"], m["recall"], m["auc"], m["best_f1"])],
+                          "f1 double, precision double, recall double, auc double, best_f1 double") \
+        .write.mode("overwrite").parquet(f"{root}/run_metrics")
     return out.select("user_id", "product_id", "probability", "predicted")
 
 
@@ -184,11 +199,14 @@ def tune_reorder_model(spark: SparkSession, source_dir: str, trials: int = 20, t
     records, best = rm.tune(training.filter(F.col("split") == "train"),
                             training.filter(F.col("split") == "validation"),
                             feat.FEATURE_COLUMNS, rm.trial_grid(trials), parallelism=4, trees=trees)
-    best.write().overwrite().save(new_work_dir(spark, "reorder-best"))
-    return spark.createDataFrame(
+    root = new_work_dir(spark, "reorder-tuning")
+    best.write().overwrite().save(f"{root}/best_model")
+    trials_df = spark.createDataFrame(
         [(r["trial"], r["max_depth"], r["learning_rate"], r["min_rows_per_leaf"], r["validation_f1"], r["best"])
          for r in records],
         "trial int, max_depth int, learning_rate double, min_rows_per_leaf int, validation_f1 double, best boolean")
+    trials_df.write.mode("overwrite").parquet(f"{root}/trials")
+    return trials_df
 
 
 def feature_ablation(spark: SparkSession, source_dir: str, trees: int = 30) -> DataFrame:
@@ -196,12 +214,14 @@ def feature_ablation(spark: SparkSession, source_dir: str, trees: int = 30) -> D
     training, test = reorder_datasets(t)
     training = training.checkpoint(eager=True)
     test = test.checkpoint(eager=True)
-    rows = []
+    rows, models = [], []
     for name, cols in rm.FEATURE_SETS.items():
         model = rm.train_gbt(training.filter(F.col("split") == "train"), cols, trees=trees)
         m = rm.run_metrics(rm.score(model, test, cols))
         rows.append((name, len(cols), m["f1"], m["auc"]))
+        models.append(model)
     best = min(range(len(rows)), key=lambda i: (-(rows[i][2] or -1.0), rows[i][1]))
+    models[best].write().overwrite().save(f"{new_work_dir(spark, 'reorder-champion')}/{rows[best][0]}")
     return spark.createDataFrame([r + (i == best,) for i, r in enumerate(rows)],
                                  "feature_set string, features int, f1 double, auc double, champion boolean")
 
