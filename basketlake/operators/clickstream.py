@@ -16,6 +16,7 @@ from basketlake.contracts import EVENT_TYPES
 from basketlake.functions import json as J
 from basketlake.functions.dates import parse_iso_utc, utc_parts
 from basketlake.operators.dedup import keep_first
+from basketlake.session import shared_dir
 
 REJECT_ORDER = ["malformed_json", "bad_event_id", "bad_user_id", "bad_session_id",
                 "bad_event_type", "bad_ts"]
@@ -60,11 +61,17 @@ def parse_click_events(raw: DataFrame) -> DataFrame:
         reason = F.when(failed, F.lit(name)).otherwise(reason)
     out = parsed.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    return out.select(
+    result = out.select(
         "seq_no", "arrival_ts", "payload",
         *[F.when(ok, F.col(f"_{c}")).alias(c) for c in
           ["event_id", "user_id", "session_id", "event_type", "product_id", "query", "device", "event_ts"]],
         "reject_reason")
+    if raw.isStreaming:
+        return result
+    # A later filter on reject_reason would be pushed below this projection and re-parse
+    # the payload once per check; materialising the parsed rows parses each payload once.
+    shared_dir(raw.sparkSession)
+    return result.checkpoint(eager=True)
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
