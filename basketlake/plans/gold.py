@@ -12,6 +12,7 @@ from basketlake.operators import similarity as sim
 from basketlake.operators.clickstream import parse_click_events, sessions_by_id, sessions_by_gap
 from basketlake.plans.silver import (SILVER_ORDER_ITEMS_PRIOR_SQL, SILVER_ORDER_ITEMS_TRAIN_SQL,
                                      SILVER_ORDERS_SQL, SILVER_PRODUCTS_SQL)
+from basketlake.plans.lake_jobs import PARSED_CLICKS_SQL, SILVER_CLICKSTREAM_SQL
 from basketlake.plans.tables import LakeTables
 from basketlake.session import new_work_dir
 
@@ -310,3 +311,63 @@ POPULARITY_BASELINE_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY purchases DESC, product_id) AS INTEGER) AS rank, product_id, purchases
 FROM (SELECT product_id, count(*) AS purchases FROM ({PURCHASE_HISTORY_SQL}) GROUP BY product_id)
 ORDER BY purchases DESC, product_id LIMIT 20"""
+
+PARSE_CLICK_EVENTS_SQL = f"""
+SELECT seq_no, event_id, user_id, session_id, event_type, product_id, event_ts, reject_reason
+FROM ({PARSED_CLICKS_SQL})"""
+
+SESSIONIZE_SQL = f"""
+SELECT user_id, session_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       epoch_ms(max(event_ts)) - epoch_ms(min(event_ts)) AS duration_ms
+FROM ({SILVER_CLICKSTREAM_SQL}) GROUP BY user_id, session_id"""
+
+BATCH_SESSIONS_SQL = f"""
+WITH e AS (SELECT user_id, event_ts,
+                  coalesce(event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) > INTERVAL 30 MINUTE,
+                           true) AS starts
+           FROM ({SILVER_CLICKSTREAM_SQL})),
+     s AS (SELECT user_id, event_ts, sum(CASE WHEN starts THEN 1 ELSE 0 END) OVER (
+             PARTITION BY user_id ORDER BY event_ts, starts DESC ROWS UNBOUNDED PRECEDING) AS session_no FROM e)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
+       epoch_ms(max(event_ts)) - epoch_ms(min(event_ts)) AS duration_ms
+FROM s GROUP BY user_id, session_no"""
+
+CLICKSTREAM_FEATURES_SQL = f"""
+SELECT user_id, product_id, count(*) FILTER (WHERE event_type = 'view') AS session_view_count,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'purchase') > 0
+            THEN count(*) FILTER (WHERE event_type = 'view') / count(*) FILTER (WHERE event_type = 'purchase') END
+         AS view_to_purchase_ratio
+FROM ({SILVER_CLICKSTREAM_SQL}) WHERE product_id IS NOT NULL GROUP BY user_id, product_id
+HAVING count(*) FILTER (WHERE event_type IN ('view', 'purchase')) > 0"""
+
+GOLD_REORDER_FEATURES_SQL = f"""
+WITH h AS ({PURCHASE_HISTORY_SQL}),
+     targets AS ({ORDER_TIME_FEATURES_SQL}),
+     cand AS (SELECT * FROM h WHERE user_id IN (SELECT user_id FROM targets)),
+     pairs AS (SELECT user_id, product_id, count(*) AS times,
+                      arg_max_null(days_since_prior_order, order_number * 1000000000000 + order_id) AS dslp
+               FROM cand GROUP BY user_id, product_id),
+     uo AS {_PRIOR_COUNTS},
+     sizes AS (SELECT user_id, avg(n) AS size FROM (SELECT user_id, order_id, count(*) AS n FROM cand
+                                                    GROUP BY user_id, order_id) GROUP BY user_id),
+     prod AS (SELECT product_id, avg(reordered) AS pgr, avg(add_to_cart_order) AS atc FROM h GROUP BY product_id),
+     attrs AS ({PRODUCT_ATTRIBUTE_FEATURES_SQL}),
+     clicks AS ({CLICKSTREAM_FEATURES_SQL}),
+     labels AS (SELECT DISTINCT t.user_id, l.product_id FROM ({SILVER_ORDER_ITEMS_TRAIN_SQL}) l
+                JOIN targets t ON t.order_id = l.order_id)
+SELECT p.user_id, p.product_id, p.times / uo.user_orders AS user_product_reorder_rate,
+       CAST(p.dslp AS FLOAT) AS days_since_last_purchase, sizes.size AS user_avg_order_size,
+       prod.pgr AS product_global_reorder_rate, prod.atc AS add_to_cart_order_mean,
+       t.order_dow, t.order_hour_of_day, a.is_organic, a.department_encoded, a.aisle_encoded,
+       c.session_view_count, c.view_to_purchase_ratio,
+       CASE WHEN lb.product_id IS NULL THEN 0 ELSE 1 END AS label
+FROM pairs p
+JOIN targets t USING (user_id)
+LEFT JOIN uo USING (user_id)
+LEFT JOIN sizes USING (user_id)
+LEFT JOIN prod USING (product_id)
+LEFT JOIN attrs a USING (product_id)
+LEFT JOIN clicks c ON c.user_id = p.user_id AND c.product_id = p.product_id
+LEFT JOIN labels lb ON lb.user_id = p.user_id AND lb.product_id = p.product_id"""
