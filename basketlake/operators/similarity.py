@@ -36,42 +36,55 @@ def normalized(vectors: DataFrame) -> DataFrame:
             .select("product_id", "term", (F.col("weight") / F.col("_norm")).alias("w")))
 
 
-def _pair_scores(unit: DataFrame) -> DataFrame:
-    """Cosine similarity of every unordered pair sharing a term, each pair scored once.
+def _term_pairs(unit: DataFrame, group_size: int = 64) -> DataFrame:
+    """Per shared term, every unordered product pair (p < q) with its weight product.
 
-    Contributions per shared term are summed for ``p < q`` only, then emitted in both
-    directions, which halves the shuffled rows of a symmetric product.
+    A term held by many products would generate all its pairs in one task. Each term's
+    products are therefore split into ``ceil(df / group_size)`` salted groups on one side,
+    and the other side is replicated once per salt of that term, so no group joins more
+    than ``group_size`` products against the term's list.
     """
-    a = unit.select(F.col("product_id").alias("p"), "term", F.col("w").alias("wp"))
-    b = unit.select(F.col("product_id").alias("q"), "term", F.col("w").alias("wq"))
-    dots = a.join(b, "term").filter(F.col("p") < F.col("q"))
-    half = dots.groupBy("p", "q").agg(F.sum(F.col("wp") * F.col("wq")).alias("sim"))
+    salts = (unit.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+             .select("term", F.greatest(F.lit(1), F.ceil(F.col("_df") / F.lit(group_size))).cast("int").alias("_ns")))
+    left = (unit.join(salts, "term")
+            .select(F.col("product_id").alias("p"), "term", F.col("w").alias("wp"),
+                    F.pmod(F.xxhash64("product_id"), F.col("_ns")).cast("int").alias("_salt")))
+    right = (unit.join(salts, "term")
+             .select(F.col("product_id").alias("q"), "term", F.col("w").alias("wq"),
+                     F.explode(F.sequence(F.lit(0), F.col("_ns") - 1)).alias("_salt")))
+    return left.join(right, ["term", "_salt"]).filter(F.col("p") < F.col("q")) \
+               .select("p", "q", "term", (F.col("wp") * F.col("wq")).alias("c"))
+
+
+def _both_directions(half: DataFrame) -> DataFrame:
     return half.unionByName(half.select(F.col("q").alias("p"), F.col("p").alias("q"), "sim"))
 
 
-def _term_maps(unit: DataFrame) -> DataFrame:
-    """Each product's unit vector as a term-to-weight map (bounded by its own terms)."""
-    return unit.groupBy("product_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "w"))).alias("m"))
+def _pair_scores(unit: DataFrame) -> DataFrame:
+    """Cosine similarity of every unordered pair sharing a term, each pair scored once."""
+    half = _term_pairs(unit).groupBy("p", "q").agg(F.sum("c").alias("sim"))
+    return _both_directions(half)
 
 
-def _candidate_scores(unit: DataFrame, terms: DataFrame) -> DataFrame:
-    """Exact cosine of the pairs that share one of ``terms``, each pair scored once.
+def _candidate_scores(unit: DataFrame, rare: DataFrame) -> DataFrame:
+    """Exact cosine of the pairs that share a rare term.
 
-    Candidates come only from ``terms``; the score is the full dot product of both vectors,
-    read from per-product term maps, so one row per candidate pair is joined.
+    Rare terms generate the candidates and their part of the dot product; the common terms'
+    part is added from small per-product maps of common-term weights, joined once per
+    candidate pair, so common terms never generate pairs.
     """
-    gen = unit.join(terms, "term", "left_semi").select("product_id", "term")
-    a = gen.select(F.col("product_id").alias("p"), "term")
-    b = gen.select(F.col("product_id").alias("q"), "term")
-    candidates = a.join(b, "term").filter(F.col("p") < F.col("q")).select("p", "q").distinct()
-    maps = _term_maps(unit)
-    scored = (candidates.join(maps.select(F.col("product_id").alias("p"), F.col("m").alias("mp")), "p")
-              .join(maps.select(F.col("product_id").alias("q"), F.col("m").alias("mq")), "q"))
-    dot = F.aggregate(F.map_entries("mp"), F.lit(0.0),
-                      lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at("mq", e["key"]), F.lit(0.0)))
-    half = scored.select("p", "q", dot.alias("sim"))
-    return half.unionByName(half.select(F.col("q").alias("p"), F.col("p").alias("q"), "sim"))
+    rare_unit = unit.join(rare, "term", "left_semi")
+    partial = _term_pairs(rare_unit).groupBy("p", "q").agg(F.sum("c").alias("rare_sim"))
+    common = unit.join(rare, "term", "left_anti")
+    maps = common.groupBy("product_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "w"))).alias("m"))
+    scored = (partial.join(maps.select(F.col("product_id").alias("p"), F.col("m").alias("mp")), "p", "left")
+              .join(maps.select(F.col("product_id").alias("q"), F.col("m").alias("mq")), "q", "left"))
+    common_dot = F.aggregate(
+        F.map_entries(F.coalesce("mp", F.create_map().cast("map<string,double>"))), F.lit(0.0),
+        lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at("mq", e["key"]), F.lit(0.0)))
+    half = scored.select("p", "q", (F.col("rare_sim") + common_dot).alias("sim"))
+    return _both_directions(half)
 
 
 def _top_n(scores: DataFrame, n: int) -> DataFrame:

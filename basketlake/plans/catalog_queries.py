@@ -159,3 +159,52 @@ FROM products WHERE product_name IS NOT NULL"""
 
 RUN_PARTITIONS_SQL = """
 SELECT fetch_id, strftime(timezone('UTC', fetched_at), '%Y-%m-%d') AS run_partition FROM catalog_pages"""
+
+
+def json_integer_sql(doc: str, field: str, sql_type: str) -> str:
+    """A JSON integer member, or a string member holding a whole number, as ``sql_type``."""
+    path = f"'$.{field}'"
+    return (f"CASE WHEN json_type({doc}, {path}) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({doc}->>{path} AS {sql_type}) "
+            f"WHEN json_type({doc}, {path}) = 'VARCHAR' AND regexp_full_match(trim({doc}->>{path}), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(trim({doc}->>{path}) AS {sql_type}) END")
+
+
+def json_text_sql(doc: str, field: str) -> str:
+    return f"CASE WHEN json_type({doc}, '$.{field}') = 'VARCHAR' THEN {doc}->>'$.{field}' END"
+
+
+LISTING_ITEMS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY page ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+                 FROM catalog_pages WHERE endpoint = 'products' AND http_status = 200) WHERE rn = 1
+), env AS (
+  SELECT run_date, {json_integer_sql('body', 'page', 'INTEGER')} AS pg,
+         coalesce(CAST(json_extract(body, '$.items[*]') AS JSON[]), []) AS items
+  FROM latest
+)
+SELECT run_date, pg AS page, CAST(i + 1 AS INTEGER) AS item_index, items[i + 1] AS item
+FROM (SELECT *, unnest(range(len(items))) AS i FROM env)"""
+
+CONFORM_RECORDS_SQL = f"""
+WITH typed AS (
+  SELECT page, item_index,
+         {json_integer_sql('item', 'product_id', 'BIGINT')} AS product_id,
+         {json_text_sql('item', 'product_name')} AS product_name,
+         {json_integer_sql('item', 'aisle_id', 'SMALLINT')} AS aisle_id,
+         {json_integer_sql('item', 'department_id', 'SMALLINT')} AS department_id
+  FROM ({LISTING_ITEMS_SQL}))
+SELECT page, item_index, product_id, product_name, aisle_id, department_id,
+       NULLIF(concat_ws(',', CASE WHEN product_id IS NULL THEN 'product_id' END,
+                             CASE WHEN product_name IS NULL THEN 'product_name' END,
+                             CASE WHEN aisle_id IS NULL THEN 'aisle_id' END,
+                             CASE WHEN department_id IS NULL THEN 'department_id' END), '') AS error
+FROM typed"""
+
+AISLES_FROM_API_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+                 FROM catalog_pages WHERE endpoint = 'aisles' AND http_status = 200) WHERE rn = 1
+), el AS (SELECT unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS e FROM latest)
+SELECT coalesce({json_integer_sql('e', 'aisle_id', 'SMALLINT')}, {json_integer_sql('e', 'id', 'SMALLINT')}) AS aisle_id,
+       coalesce({json_text_sql('e', 'aisle')}, {json_text_sql('e', 'label')}) AS aisle
+FROM el"""
