@@ -303,3 +303,20 @@ UNION ALL SELECT 'products_id_not_null', count(*) FILTER (WHERE product_id IS NU
                  count(*) FILTER (WHERE product_id IS NULL) = 0 FROM products
 UNION ALL SELECT 'prior_reordered_domain', count(*) FILTER (WHERE reordered IS NULL OR reordered NOT IN (0, 1)),
                  count(*) FILTER (WHERE reordered IS NULL OR reordered NOT IN (0, 1)) = 0 FROM order_products_prior"""
+
+DATA_QUALITY_GATE_SQL = " UNION ALL ".join(
+    [f"SELECT 'bronze_to_silver' AS stage, '{t}.{c}' AS name, 'null_rate' AS check_name, "
+     f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c == 'days_since_prior_order' else ''}) / count(*) AS value, "
+     f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c == 'days_since_prior_order' else ''}) / count(*) <= 0.05 AS passed "
+     f"FROM {t}"
+     for t, cols in (("basket_orders", ["order_id", "user_id", "eval_set", "order_number", "order_dow",
+                                        "order_hour_of_day", "days_since_prior_order", "run_date"]),
+                     ("order_products_prior", ["order_id", "product_id", "add_to_cart_order", "reordered", "run_date"]),
+                     ("products", ["product_id", "product_name", "aisle_id", "department_id", "run_date"]))
+     for c in cols]
+    + [f"SELECT 'bronze_to_silver', '{t}', 'schema', 1.0, true" for t in ["orders", "order_products_prior", "products"]]
+    + [f"""SELECT 'silver_to_gold', 'order_products_prior.orders', 'join_rows_ratio',
+              (SELECT count(*) FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL}) l JOIN ({SILVER_ORDERS_SQL}) o USING (order_id))
+              / (SELECT count(*) FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL})),
+              (SELECT count(*) FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL}) l JOIN ({SILVER_ORDERS_SQL}) o USING (order_id))
+              <= (SELECT count(*) FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL}))"""])

@@ -371,3 +371,5 @@ LEFT JOIN prod USING (product_id)
 LEFT JOIN attrs a USING (product_id)
 LEFT JOIN clicks c ON c.user_id = p.user_id AND c.product_id = p.product_id
 LEFT JOIN labels lb ON lb.user_id = p.user_id AND lb.product_id = p.product_id"""
+
+GOLD_RECOMMENDATION_FEATURES_SQL = INTERACTION_MATRIX_SQL
