@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlake.session import shared_dir
+
 
 # Terms are maximal runs of Unicode letters or digits.
 TERM_PATTERN = "[\\p{L}\\p{N}]+"
@@ -95,13 +97,19 @@ def _top_n(scores: DataFrame, n: int) -> DataFrame:
                          F.col("q").alias("similar_product_id"), "similarity")
 
 
+def _materialized_unit(vectors: DataFrame) -> DataFrame:
+    """Unit vectors, checkpointed once: every later step reads them several times."""
+    shared_dir(vectors.sparkSession)
+    return normalized(vectors).checkpoint(eager=True)
+
+
 def similar_products(vectors: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` most similar other products of each product by cosine similarity.
 
     Pairs are generated through shared terms, so the work grows with the number of
     product pairs sharing a term; ``approx_similar_products`` bounds that at scale.
     """
-    return _top_n(_pair_scores(normalized(vectors)), n)
+    return _top_n(_pair_scores(_materialized_unit(vectors)), n)
 
 
 def approx_similar_products(vectors: DataFrame, n: int = 50, max_df_share: float = 0.05,
@@ -114,8 +122,8 @@ def approx_similar_products(vectors: DataFrame, n: int = 50, max_df_share: float
     common terms to fill n neighbours, and there their cost is small anyway. Each candidate
     is scored exactly over all shared terms, and ranks follow the stated order.
     """
-    unit = normalized(vectors)
-    n_docs = vectors.select("product_id").distinct().count()
+    unit = _materialized_unit(vectors)
+    n_docs = unit.select("product_id").distinct().count()
     limit = max(int(max_df_share * n_docs), min_df_cap if min_df_cap is not None else 4 * n, 2)
     rare = (unit.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
             .filter(F.col("df") <= limit).select("term"))

@@ -1,7 +1,8 @@
 """Source tables of one lake snapshot folder, and the silver and gold frames derived from them.
 
 Frames are built lazily and memoised per instance, so a job composing several of them
-shares one logical plan per table; Spark reuses identical exchanges within a query.
+shares one logical plan per table. Gold frames that every downstream job aggregates again
+(purchase history, content vectors) are checkpointed once into the shared folder.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlake.operators import clickstream as clicks
 from basketlake.operators import features as feat
 from basketlake.plans import silver
+from basketlake.session import shared_dir
 from basketlake.sources.lake import read_source
 
 # Processing time stamped by the packaged jobs, fixed so that their results are reproducible:
@@ -92,7 +94,10 @@ class LakeTables:
     # gold
     @cached_property
     def history(self) -> DataFrame:
-        return feat.purchase_history(self.silver_prior, self.silver_orders, self.silver_products)
+        """Purchase history, materialised once: every gold feature aggregates it again."""
+        shared_dir(self.spark)
+        return feat.purchase_history(self.silver_prior, self.silver_orders, self.silver_products) \
+                   .checkpoint(eager=True)
 
     @cached_property
     def product_attrs(self) -> DataFrame:
@@ -123,5 +128,7 @@ class LakeTables:
 
     @cached_property
     def tfidf(self) -> DataFrame:
+        """Product content vectors, materialised once for the similarity and recommendation jobs."""
         from basketlake.operators.similarity import product_tfidf
-        return product_tfidf(self.silver_products)
+        shared_dir(self.spark)
+        return product_tfidf(self.silver_products).checkpoint(eager=True)
