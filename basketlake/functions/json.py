@@ -55,17 +55,7 @@ def as_integer(v: Column, target: T.DataType = T.LongType(), allow_text: bool =
     return F.coalesce(from_int, from_text)
 
 
-def integer_ok(v: Column, target: T.DataType = T.LongType()) -> Column:
-    """Whether ``as_integer`` succeeds."""
-    return as_integer(v, target).isNotNull()
-
-
 def elements(v: Column, path: str = "$") -> Column:
     """Array members of a VARIANT value as ``array<variant>`` (null when not an array)."""
     return F.when(is_array(F.variant_get(v, path, "variant")),
                   F.try_variant_get(v, path, "array<variant>"))
-
-
-def to_json_text(v: Column) -> Column:
-    """VARIANT back to JSON text."""
-    return F.to_json(v)
