@@ -66,10 +66,11 @@ def parse_click_events(raw: DataFrame) -> DataFrame:
         *[F.when(ok, F.col(f"_{c}")).alias(c) for c in
           ["event_id", "user_id", "session_id", "event_type", "product_id", "query", "device", "event_ts"]],
         "reject_reason")
+    # A later filter on reject_reason would be pushed below this projection and re-parse the
+    # payload once per check. Batch input is materialised once; a stream cannot be, so there
+    # the parsed row passes through a one-row generator, below which filters are not pushed.
     if raw.isStreaming:
-        return result
-    # A later filter on reject_reason would be pushed below this projection and re-parse
-    # the payload once per check; materialising the parsed rows parses each payload once.
+        return result.select(F.inline(F.array(F.struct(*[F.col(c) for c in result.columns]))))
     shared_dir(raw.sparkSession)
     return result.checkpoint(eager=True)
 
