@@ -154,6 +154,17 @@ def data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float
     return quality.quality_gate(bronze, silver_tables, t.silver_prior, t.silver_orders, max_null_rate)
 
 
+def catalog_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product name, aisle and department changes between catalog snapshots."""
+    return quality.snapshot_changes(LakeTables(spark, source_dir).products, "product_id",
+                                    ["product_name", "aisle_id", "department_id"])
+
+
+def order_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders re-delivered by a later extract with changed values, field by field."""
+    return quality.order_corrections(LakeTables(spark, source_dir).orders)
+
+
 def silver_orders_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return LakeTables(spark, source_dir).silver_orders.select(*[f for f in SILVER_ORDERS.columns])
 
@@ -320,3 +331,28 @@ DATA_QUALITY_GATE_SQL = " UNION ALL ".join(
               / (SELECT count(*) FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL})),
               (SELECT count(*) FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL}) l JOIN ({SILVER_ORDERS_SQL}) o USING (order_id))
               <= (SELECT count(*) FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL}))"""])
+
+
+def _changes_sql(table: str, key: str, fields: list[str], kinds: dict[str, str]) -> str:
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in fields)
+    lags = ", ".join(f"lag({c}) OVER (PARTITION BY {key} ORDER BY run_date) AS prev_{c}" for c in fields)
+    parts = " UNION ALL ".join(
+        f"SELECT {key}, prev_date AS previous_run_date, run_date, '{c}' AS field, "
+        f"{kinds.get(c, 'CAST(prev_' + c + ' AS VARCHAR)')} AS old_value, "
+        f"{kinds.get(c, 'CAST(' + c + ' AS VARCHAR)').replace('prev_', '')} AS new_value "
+        f"FROM l WHERE prev_date IS NOT NULL AND {c} IS DISTINCT FROM prev_{c}"
+        for c in fields)
+    return f"""
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}, run_date ORDER BY {order}) AS rn
+                          FROM {table} WHERE {key} IS NOT NULL) WHERE rn = 1),
+     l AS (SELECT *, {lags}, lag(run_date) OVER (PARTITION BY {key} ORDER BY run_date) AS prev_date FROM s)
+{parts}"""
+
+
+CATALOG_CHANGES_SQL = _changes_sql("products", "product_id", ["product_name", "aisle_id", "department_id"], {})
+
+ORDER_CORRECTIONS_SQL = _changes_sql(
+    "basket_orders", "order_id",
+    ["user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order"],
+    {"days_since_prior_order": "CASE WHEN isnan(prev_days_since_prior_order) THEN 'NaN' "
+                               "ELSE CAST(prev_days_since_prior_order AS VARCHAR) END"})
