@@ -4,11 +4,15 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketlake.contracts import BRONZE_ORDERS
+from basketlake.operators.quality import QualityGateFailed
 from basketlake.plans import bronze, loads, silver
+from basketlake.plans.exploration import run_data_quality_gate
 from basketlake.sources import files, lake
+from conftest import sf_dir
 
 D1, D2 = dt.date(2026, 3, 2), dt.date(2026, 3, 9)
 RUN_TS = dt.datetime(2026, 3, 24, tzinfo=dt.timezone.utc)
@@ -78,3 +82,10 @@ def test_csv_sample_keeps_key_order_with_nulls_first(spark):
     back = files.csv_scan(spark, f"{out}/orders", BRONZE_ORDERS.schema)
     assert sorted((r.order_id is None, r.order_id or 0) for r in back.collect()) == [(False, 1), (True, 0)]
     assert back.filter(F.col("eval_set") == "b").count() == 0
+
+
+def test_quality_gate_step_fails_the_run_only_on_failed_checks(spark):
+    report = run_data_quality_gate(spark, sf_dir("sf0.01"), max_null_rate=1.0)
+    assert report.filter("NOT passed").count() == 0
+    with pytest.raises(QualityGateFailed):
+        run_data_quality_gate(spark, sf_dir("sf0.01"), max_null_rate=0.0)
