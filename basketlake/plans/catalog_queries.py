@@ -102,7 +102,7 @@ def run_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return pages.select("fetch_id", run_date_stamp(F.col("fetched_at")).alias("run_partition"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # Standalone SQL (DuckDB dialect, source tables as views) stating each result, for tests.
 
 _PRODUCT_COLS = "product_id, product_name, aisle_id, department_id"

@@ -170,7 +170,7 @@ def silver_orders_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # Standalone SQL (DuckDB dialect, source tables as views) stating each result, for tests.
 
 PROJECT_COLUMNS_SQL = "SELECT user_id, order_id, order_number FROM basket_orders"

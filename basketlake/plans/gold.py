@@ -227,7 +227,7 @@ def feature_ablation(spark: SparkSession, source_dir: str, trees: int = 30) -> D
                                  "feature_set string, features int, f1 double, auc double, champion boolean")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # Standalone SQL (DuckDB dialect, source tables as views) stating each result, for tests.
 
 PURCHASE_HISTORY_SQL = f"""

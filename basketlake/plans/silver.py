@@ -225,7 +225,7 @@ def initial_order_state(bronze: DataFrame, run_ts: dt.datetime | None = None) ->
         "run_date", run_stamp(run_ts).alias("_silver_ts"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # Standalone SQL stating each cleaning result over the raw source tables, used to test
 # the jobs. The run time is fixed at 2026-03-24 00:00:00 UTC.
 
