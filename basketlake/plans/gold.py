@@ -373,3 +373,38 @@ LEFT JOIN clicks c ON c.user_id = p.user_id AND c.product_id = p.product_id
 LEFT JOIN labels lb ON lb.user_id = p.user_id AND lb.product_id = p.product_id"""
 
 GOLD_RECOMMENDATION_FEATURES_SQL = INTERACTION_MATRIX_SQL
+
+LAST_PRIOR_TRAINING_SQL = f"""
+WITH h AS ({PURCHASE_HISTORY_SQL}),
+     users AS (SELECT user_id FROM ({ORDER_TIME_FEATURES_SQL})),
+     per_order AS (SELECT DISTINCT user_id, order_id, order_number, order_dow, order_hour_of_day FROM h
+                   WHERE user_id IN (SELECT user_id FROM users)),
+     targets AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY order_number DESC,
+                                                             order_id DESC) AS rn FROM per_order) WHERE rn = 1),
+     hist AS (SELECT h.* FROM h JOIN targets t ON h.user_id = t.user_id AND h.order_number < t.order_number),
+     pairs AS (SELECT user_id, product_id, count(*) AS times,
+                      arg_max_null(days_since_prior_order, order_number * 1000000000000 + order_id) AS dslp
+               FROM hist GROUP BY user_id, product_id),
+     uo AS (SELECT o.user_id, count(*) AS user_orders FROM ({SILVER_ORDERS_SQL}) o
+            JOIN targets t ON o.user_id = t.user_id AND o.order_number < t.order_number
+            WHERE o.eval_set = 'prior' GROUP BY o.user_id),
+     sizes AS (SELECT user_id, avg(n) AS size FROM (SELECT user_id, order_id, count(*) AS n FROM hist
+                                                    GROUP BY user_id, order_id) GROUP BY user_id),
+     prod AS (SELECT product_id, avg(reordered) AS pgr, avg(add_to_cart_order) AS atc FROM hist GROUP BY product_id),
+     attrs AS ({PRODUCT_ATTRIBUTE_FEATURES_SQL}),
+     clicks AS ({CLICKSTREAM_FEATURES_SQL}),
+     labels AS (SELECT DISTINCT t.user_id, l.product_id FROM ({SILVER_ORDER_ITEMS_PRIOR_SQL}) l
+                JOIN targets t ON t.order_id = l.order_id)
+SELECT p.user_id, p.product_id, CASE WHEN lb.product_id IS NULL THEN 0 ELSE 1 END AS label
+FROM pairs p JOIN targets t USING (user_id)
+LEFT JOIN labels lb ON lb.user_id = p.user_id AND lb.product_id = p.product_id"""
+
+DATASET_SPLIT_SQL = f"""
+WITH tr AS ({LAST_PRIOR_TRAINING_SQL}),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY
+                          md5(concat_ws(':', CAST(user_id AS VARCHAR), CAST(product_id AS VARCHAR))), product_id) AS pos,
+                       count(*) OVER (PARTITION BY user_id) AS n FROM tr)
+SELECT user_id, product_id, 'last_prior' AS target,
+       CASE WHEN pos <= floor(n * 0.2) THEN 'validation' ELSE 'train' END AS split, label FROM ranked
+UNION ALL
+SELECT user_id, product_id, 'train', 'test', label FROM ({GOLD_REORDER_FEATURES_SQL})"""

@@ -106,8 +106,8 @@ def test_similar_products_match_dense_cosine(spark):
 def test_split_is_exact_per_user_and_stable(spark):
     rows = [(u, p, p % 2) for u in range(5) for p in range(u * 7 + 3)]
     df = spark.createDataFrame(rows, "user_id long, product_id long, label int")
-    a = rm.split_within_users(df, bucket_bits=3).collect()
-    b = rm.split_within_users(df.repartition(3), bucket_bits=3).collect()
+    a = rm.split_within_users(df, bucket_hex=1).collect()
+    b = rm.split_within_users(df.repartition(3), bucket_hex=1).collect()
     for u in range(5):
         n = u * 7 + 3
         assert sum(1 for r in a if r.user_id == u and r.split == "validation") == n // 5
