@@ -62,8 +62,33 @@ def _both_directions(half: DataFrame) -> DataFrame:
     return half.unionByName(half.select(F.col("q").alias("p"), F.col("p").alias("q"), "sim"))
 
 
+# Largest vector table (rows of product, term, weight) that is broadcast as a term index;
+# about 40 bytes a row, so at most a few hundred megabytes. Larger catalogs take the salted
+# shuffle path.
+MAX_BROADCAST_TERMS = 5_000_000
+
+
+def _local_pair_scores(unit: DataFrame) -> DataFrame:
+    """Pair scores computed next to each product: its terms meet a broadcast term index.
+
+    The product side is hash-partitioned by product, so summing per (p, q) and ranking per p
+    need no further shuffle of the pair rows.
+    """
+    n = int(unit.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = unit.select(F.col("product_id").alias("p"), "term", F.col("w").alias("wp")).repartition(n, "p")
+    index = F.broadcast(unit.select(F.col("product_id").alias("q"), "term", F.col("w").alias("wq")))
+    dots = left.join(index, "term").filter(F.col("p") != F.col("q"))
+    return dots.groupBy("p", "q").agg(F.sum(F.col("wp") * F.col("wq")).alias("sim"))
+
+
 def _pair_scores(unit: DataFrame) -> DataFrame:
-    """Cosine similarity of every unordered pair sharing a term, each pair scored once."""
+    """Cosine similarity of every pair sharing a term.
+
+    A term index of bounded size (checked by counting) is broadcast; beyond the bound each
+    unordered pair is scored once through the salted term join and mirrored.
+    """
+    if unit.count() <= MAX_BROADCAST_TERMS:
+        return _local_pair_scores(unit)
     half = _term_pairs(unit).groupBy("p", "q").agg(F.sum("c").alias("sim"))
     return _both_directions(half)
 
