@@ -118,7 +118,7 @@ def als_recommend(spark: SparkSession, source_dir: str) -> DataFrame:
 def evaluate_recommenders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the recommenders; the table is written with the best method by precision marked."""
     t = LakeTables(spark, source_dir)
-    similar = sim.similar_products(t.tfidf, 50)
+    similar = sim.similar_products(t.tfidf, 50).checkpoint(eager=True)
     table = rec.evaluate_recommenders(t.history, similar, t.silver_orders, 10).checkpoint(eager=True)
     best = table.orderBy(F.col("precision_at_10").desc(), F.col("method")).limit(1).collect()[0]["method"]
     path = new_work_dir(spark, "recommender-comparison")
