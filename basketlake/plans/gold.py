@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.operators import features as feat
@@ -76,15 +76,16 @@ def approx_similar_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_reorder_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold reorder table; the job refuses to publish a feature column that is entirely null."""
     t = LakeTables(spark, source_dir)
-    gold = t.gold_reorder
+    filled = Observation("gold_reorder_filled")
+    gold = t.gold_reorder.observe(filled, F.count(F.lit(1)).alias("_rows"),
+                                  *[F.count(c).alias(c) for c in feat.FEATURE_COLUMNS])
     out_dir = new_work_dir(spark, "gold-reorder")
     gold.write.mode("overwrite").parquet(out_dir)
-    written = spark.read.parquet(out_dir)
-    present = written.agg(*[F.count(c).alias(c) for c in feat.FEATURE_COLUMNS]).collect()[0]
+    present = filled.get
     empty = [c for c in feat.FEATURE_COLUMNS if present[c] == 0]
-    if empty and written.limit(1).count() > 0:
+    if empty and present["_rows"] > 0:
         raise ValueError(f"feature columns entirely null: {empty}")
-    return written
+    return spark.read.parquet(out_dir)
 
 
 def gold_recommendation_features(spark: SparkSession, source_dir: str) -> DataFrame:
