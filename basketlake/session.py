@@ -38,8 +38,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and intermediate tables.
 
-    It is the folder the session names in ``spark.checkpoint.dir``. Only when the
-    session names none (local runs and tests) a fresh local folder is created and set.
+    It is the folder the session names in ``spark.checkpoint.dir``. Only a local-mode session
+    that names none (local runs and tests) gets a fresh local folder; on a cluster a missing
+    setting is an error, since a machine-local folder would not survive losing that machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
