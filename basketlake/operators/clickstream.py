@@ -16,7 +16,7 @@ from basketlake.contracts import EVENT_TYPES
 from basketlake.functions import json as J
 from basketlake.functions.dates import parse_iso_utc, utc_parts
 from basketlake.operators.dedup import keep_first
-from basketlake.session import shared_dir
+from basketlake.session import materialize
 
 REJECT_ORDER = ["malformed_json", "bad_event_id", "bad_user_id", "bad_session_id",
                 "bad_event_type", "bad_ts"]
@@ -71,8 +71,7 @@ def parse_click_events(raw: DataFrame) -> DataFrame:
     # the parsed row passes through a one-row generator, below which filters are not pushed.
     if raw.isStreaming:
         return result.select(F.inline(F.array(F.struct(*[F.col(c) for c in result.columns]))))
-    shared_dir(raw.sparkSession)
-    return result.checkpoint(eager=True)
+    return materialize(result, "parsed-clicks")
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Frames are built lazily and memoised per instance, so a job composing several of them
 shares one logical plan per table. Gold frames that every downstream job aggregates again
-(purchase history, content vectors) are checkpointed once into the shared folder.
+(purchase history, content vectors) are written once into the shared folder and read back.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlake.operators import clickstream as clicks
 from basketlake.operators import features as feat
 from basketlake.plans import silver
-from basketlake.session import shared_dir
+from basketlake.session import materialize
 from basketlake.sources.lake import read_source
 
 # Processing time stamped by the packaged jobs, fixed so that their results are reproducible:
@@ -95,9 +95,8 @@ class LakeTables:
     @cached_property
     def history(self) -> DataFrame:
         """Purchase history, materialised once: every gold feature aggregates it again."""
-        shared_dir(self.spark)
-        return feat.purchase_history(self.silver_prior, self.silver_orders, self.silver_products) \
-                   .checkpoint(eager=True)
+        return materialize(feat.purchase_history(self.silver_prior, self.silver_orders, self.silver_products),
+                           "purchase-history")
 
     @cached_property
     def product_attrs(self) -> DataFrame:
@@ -130,5 +129,4 @@ class LakeTables:
     def tfidf(self) -> DataFrame:
         """Product content vectors, materialised once for the similarity and recommendation jobs."""
         from basketlake.operators.similarity import product_tfidf
-        shared_dir(self.spark)
-        return product_tfidf(self.silver_products).checkpoint(eager=True)
+        return materialize(product_tfidf(self.silver_products), "product-vectors")

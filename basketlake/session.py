@@ -68,3 +68,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of a source table stored as ``<dir>/<name>.parquet``."""
     return os.path.join(sf_dir, f"{name}.parquet")
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet into a fresh folder below the shared folder and read it back.
+
+    Cuts lineage like ``checkpoint()`` but stores columnar, compressed files, which is much
+    cheaper for wide or large intermediate tables that are read several times.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
