@@ -9,6 +9,7 @@ from basketlake.functions.casting import cast_to_schema
 from basketlake.functions.text import normalize_label, normalize_product_name
 from basketlake.operators import filters
 from basketlake.operators.dedup import dedup_by_key
+from basketlake.operators.quality import snapshot_changes
 from basketlake.plans import silver
 
 D1, D2 = dt.date(2026, 3, 2), dt.date(2026, 3, 9)
@@ -144,3 +145,13 @@ def test_merge_matches_full_rebuild(spark):
     want = sorted(tuple(r) for r in full.select(*cols).collect())
     assert sorted(tuple(r) for r in merged.select(*cols).collect()) == want
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == want
+
+
+def test_snapshot_changes_compare_consecutive_snapshots(spark):
+    d3 = dt.date(2026, 3, 16)
+    p = spark.createDataFrame([(1, "Milk", 3, 4, D1), (1, "Milk", 3, 4, D1), (1, "MILK", 3, None, D2),
+                               (1, "MILK", 5, None, d3), (2, None, 1, 1, D1), (2, None, 1, 1, d3),
+                               (3, "Eggs", 2, 2, D2)], BRONZE_PRODUCTS.schema)
+    got = sorted(tuple(r) for r in snapshot_changes(p, "product_id", ["product_name", "aisle_id", "department_id"]).collect())
+    assert got == [(1, D1, D2, "department_id", "4", None), (1, D1, D2, "product_name", "Milk", "MILK"),
+                   (1, D2, d3, "aisle_id", "3", "5")]
