@@ -39,30 +39,29 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and intermediate tables.
 
     It is the folder the session names in ``spark.checkpoint.dir``. Only a local-mode session
-    that names none (local runs and tests) gets a fresh local folder; on a cluster a missing
-    setting is an error, since a machine-local folder would not survive losing that machine.
+    that names none (local runs and tests) gets a fresh local folder. On a cluster a missing or
+    machine-local (``file:``) folder is an error, since it would not survive losing its machine.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    local = tempfile.mkdtemp(prefix="basketlake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    local_mode = spark.sparkContext.master.startswith("local")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not local_mode:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="basketlake-ckpt-"))
+    folder = context.getCheckpointDir()
+    if folder.startswith("file:") and not local_mode:
+        raise RuntimeError(f"spark.checkpoint.dir is machine-local: {folder}")
+    return folder
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder below the shared folder for one run's outputs."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+    """A fresh, uniquely named folder below the shared folder for one run's outputs.
+
+    The path keeps the scheme of the shared folder, so it means the same on every machine
+    whatever the default file system is.
+    """
+    return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(sf_dir: str, name: str) -> str:
