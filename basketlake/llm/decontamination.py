@@ -64,7 +64,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hashes = broadcast_if_small(items.select("h").distinct())
     suspects = materialize(template_windows(docs, "doc_id", values=False).join(hashes, "h", "left_semi")
                            .select("doc_id").distinct(), "suspect-documents")
-    near = docs.select("doc_id", "text").join(broadcast_if_small(suspects), "doc_id", "left_semi")
+    # Materialised, so that only these texts are brought to template form again.
+    near = materialize(docs.select("doc_id", "text").join(broadcast_if_small(suspects), "doc_id", "left_semi"),
+                       "suspect-texts")
     found = template_windows(near, "doc_id", values=True).join(broadcast_if_small(items), "h")
     # Pairs of (item's value, document's value) at the placeholders of a window.
     slots = F.filter(F.arrays_zip("item_words", "words"), lambda p: p["item_words"] < ABOVE_MARKS)

@@ -70,13 +70,14 @@ def decode(encoded: DataFrame, model_file: str, text: str = "decoded") -> DataFr
 
 
 def encode_and_verify(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Piece ids of every document, with ``restored``: whether decoding them gives back the text."""
+    """``docs`` with piece ids, and ``restored``: whether decoding them gives back the text."""
     model_file = model_file or default_model()
-    encoded = encode(docs.select("doc_id", "text"), model_file)
-    return (decode(encoded, model_file)
-            .select("doc_id", "ids", "n_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored")))
+    encoded = encode(docs.drop("restored"), model_file)
+    decoded = decode(encoded, model_file, "_decoded")
+    return decoded.withColumn("restored", F.col("_decoded").eqNullSafe(F.col("text"))).drop("_decoded")
 
 
 def encode_documents(spark, source_dir: str) -> DataFrame:
     """Piece ids of the ``documents`` table."""
-    return encode_and_verify(spark.read.parquet(table_path(source_dir, "documents")))
+    docs = spark.read.parquet(table_path(source_dir, "documents"))
+    return encode_and_verify(docs.select("doc_id", "text")).drop("text")

@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from basketlake.llm.arrow_text import SpanHasher, mixed, ragged, slices, text_bytes, word_spans
 from basketlake.llm.components import connected_components, union_find
+from basketlake.llm.packed import PACKED, pack, unpack
 from basketlake.session import materialize, table_path
 
 SHINGLE = 5
 TILE = 2000     # sets of a block that one task indexes
+SLICE = 1 << 20  # bytes of text hashed at once
 WORD_BYTE = np.ones(256, bool)
 WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = False
-PACKED = "bucket int, owners binary, sizes binary, counts binary, values binary, spread binary"
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,43 +67,15 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE):
         _, bounds, names = shingle_sets(batch.column("text"))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(names)],
                                          ["doc_id", "n_shingles", "set_id"])
 
 
-def _pack(bucket: np.ndarray, owner: np.ndarray, owners: np.ndarray, sizes: np.ndarray, values: np.ndarray,
-          spread: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket with the values dealt to it, grouped by the set that owns them."""
-    by = np.argsort(bucket.astype(np.uint16), kind="stable")
-    bucket, owner, values, spread = bucket[by], owner[by], values[by], spread[by]
-    cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else []
-    rows = []
-    for lo, hi in zip(cuts, cuts[1:]):
-        heads = np.flatnonzero(np.diff(owner[lo:hi], prepend=-1))
-        held = owner[lo:hi][heads]
-        rows.append((int(bucket[lo]), owners[held].tobytes(), sizes[held].astype(np.int32).tobytes(),
-                     np.diff(heads, append=hi - lo).astype(np.int32).tobytes(), values[lo:hi].tobytes(),
-                     spread[lo:hi].tobytes()))
-    columns = list(zip(*rows)) or [[]] * 6
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                      ["bucket", "owners", "sizes", "counts", "values", "spread"])
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]):
-    """All packed rows of a partition, as arrays per set part (owner, size, count) and per value."""
-    kinds = {"owners": np.int64, "sizes": np.int32, "counts": np.int32, "values": np.uint64, "spread": np.uint16}
-    parts = {name: [np.empty(0, kind)] for name, kind in kinds.items()}
-    for batch in batches:
-        for name, kind in kinds.items():
-            parts[name] += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)]
-    return [np.concatenate(parts[name]) for name in kinds]
-
-
 def _deal_values(buckets: int):
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             values, bounds, names = shingle_sets(batch.column("text"))
             # A set that occurs several times in the slice is sent once.
             _, once = np.unique(names, return_index=True)
@@ -111,7 +84,7 @@ def _deal_values(buckets: int):
             picked = ragged(bounds[once], sizes[once])
             values, owner = values[picked], np.repeat(np.arange(len(once)), sizes[once])
             bucket = (values >> np.uint64(33)) % np.uint64(buckets)
-            yield _pack(bucket.astype(np.int64), owner, names[once], sizes[once], values,
+            yield pack(bucket.astype(np.int64), owner, names[once], sizes[once], values,
                         np.zeros(len(values), np.uint16))
     return run
 
@@ -119,7 +92,7 @@ def _deal_values(buckets: int):
 def _shared_values(buckets: int):
     """Keep the values that several sets hold, with the number of sets, and deal them out by set."""
     def run(batches):
-        owners, sizes, counts, values, _ = _unpack(batches)
+        owners, sizes, counts, values, _ = unpack(batches)
         starts = np.cumsum(counts, dtype=np.int64) - counts
         # Copies of a set bring the same values: one copy per bucket counts.
         key = owners ^ (values[starts] if len(starts) else values).view(np.int64)
@@ -134,13 +107,13 @@ def _shared_values(buckets: int):
         kept = np.flatnonzero(spread > 1)
         owner, values, spread = owner[kept], values[kept], np.minimum(spread[kept], 65535).astype(np.uint16)
         bucket = (owners[owner].view(np.uint64) >> np.uint64(33)) % np.uint64(buckets)
-        yield _pack(bucket.astype(np.int64), owner, owners, sizes, values, spread)
+        yield pack(bucket.astype(np.int64), owner, owners, sizes, values, spread)
     return run
 
 
 def _open_sets(batches):
     """Sets that share enough values to have a link, values ordered from rare to common."""
-    owners, sizes, counts, values, spread = _unpack(batches)
+    owners, sizes, counts, values, spread = unpack(batches)
     part = np.repeat(np.arange(len(owners)), counts)
     names, which = np.unique(owners, return_inverse=True)
     shared = np.bincount(which, counts, len(names)).astype(np.int64)
