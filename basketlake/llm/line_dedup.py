@@ -52,7 +52,7 @@ def within_edits(a: np.ndarray, a_lengths: np.ndarray, b: np.ndarray, b_lengths:
     """Whether each row of ``a`` is within ``EDITS`` edits of the same row of ``b`` (padded characters).
 
     For each number of edits, a row's byte holds the diagonals of the edit table that can be reached:
-    bit ``EDITS + d`` is set if ``i + d`` characters of ``a`` match ``i`` of ``b``. One step takes one
+    bit ``EDITS + d`` stands for ``i + d`` characters of ``a`` against ``i`` of ``b``. One step takes one
     character of ``b`` for all rows at once.
     """
     band = 2 * EDITS + 1
@@ -60,13 +60,13 @@ def within_edits(a: np.ndarray, a_lengths: np.ndarray, b: np.ndarray, b_lengths:
     reach = [np.full(len(a), 1 << EDITS, np.uint8)]
     for _ in range(EDITS):
         reach.append(reach[-1] | (reach[-1] << 1) & full)
-    result = np.zeros(len(a), bool)
+    result, rows = np.zeros(len(a), bool), np.arange(len(a))
     for i in range(int(b_lengths.max(initial=0)) + 1):
         over = np.flatnonzero(b_lengths == i)
         gap = a_lengths[over] - i
         near = np.abs(gap) <= EDITS
         over, gap = over[near], gap[near]
-        result[over] = (reach[-1][over] >> (EDITS + gap).astype(np.uint8)) & 1
+        result[rows[over]] = (reach[-1][over] >> (EDITS + gap).astype(np.uint8)) & 1
         if i == b.shape[1]:
             break
         equal = np.zeros(len(a), np.uint8)
@@ -79,8 +79,14 @@ def within_edits(a: np.ndarray, a_lengths: np.ndarray, b: np.ndarray, b_lengths:
             less = reach[e - 1]
             after.append(reach[e] & equal | less | less >> 1 | (after[-1] << 1) & full)
         reach = after
-        if i % 32 == 31 and not reach[-1].any():
-            break
+        if i % 16 == 15:
+            # Go on with the rows still in question only.
+            live = np.flatnonzero((reach[-1] > 0) & (b_lengths > i))
+            if len(live) < 0.7 * len(rows):
+                rows, a, b, a_lengths, b_lengths = rows[live], a[live], b[live], a_lengths[live], b_lengths[live]
+                reach = [r[live] for r in reach]
+            if not len(live):
+                break
     return result
 
 
@@ -125,30 +131,53 @@ def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(filed[part] > 0)], ["key", "line_id", "filed"])
 
 
-def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links among the lines of each job, at most one per line. Rows come sorted by job."""
-    def links(table: pa.Table) -> pa.RecordBatch:
-        ids, side, filed = (table[c].to_numpy() for c in ("line_id", "side", "filed"))
-        texts = table["line"].to_pylist()
+class LineLinks:
+    """Compares pairs of lines, many jobs' at once, and keeps at most one link per line."""
+
+    def __init__(self):
+        self.texts: dict[int, str] = {}
+        self.pairs: list[np.ndarray] = []
+        self.waiting = 0
+        self.roots = [np.empty(0, np.int64)] * 2
+
+    def add(self, ids: np.ndarray, side: np.ndarray, filed: np.ndarray, texts: list[str]) -> None:
+        """All pairs of a job that may link: one line filed the key, and the lengths are close."""
         lengths = np.array([len(t) for t in texts])
-        a = np.flatnonzero((side != 1) & filed)
-        b = np.flatnonzero(side != 0)
-        a_also, b_also = np.flatnonzero(side != 1), np.flatnonzero((side != 0) & filed)
-        roots = [np.empty(0, np.int64)] * 2
-        for left, right in ((a, b), (a_also, b_also)):
-            step = max(1, PAIRS // max(len(right), 1))
-            for lo in range(0, len(left), step):
-                x, y = (m.ravel() for m in np.meshgrid(left[lo:lo + step], right, indexing="ij"))
-                near = (np.abs(lengths[x] - lengths[y]) <= EDITS) & (ids[x] != ids[y])
-                x, y = x[near], y[near]
-                if len(x):
-                    same = _verified(texts, lengths, x, y)
-                    roots = list(union_find(np.concatenate((roots[0], ids[x[same]])),
-                                            np.concatenate((roots[1], ids[y[same]]))))
-        apart = roots[0] != roots[1]
-        return pa.RecordBatch.from_arrays([pa.array(r[apart]) for r in roots], ["a", "b"])
-
-    held: list[pa.RecordBatch] = []
+        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+        self.texts.update(zip(ids.tolist(), texts))
+        x, y = (m.ravel() for m in np.meshgrid(left, right, indexing="ij"))
+        near = (np.abs(lengths[x] - lengths[y]) <= EDITS) & (ids[x] != ids[y]) & (filed[x] | filed[y])
+        pairs = np.column_stack((np.minimum(ids[x], ids[y])[near], np.maximum(ids[x], ids[y])[near]))
+        self.pairs.append(pairs)
+        self.waiting += len(pairs)
+        if self.waiting >= PAIRS:
+            self.settle()
+
+    def settle(self) -> None:
+        pairs = np.unique(np.concatenate([*self.pairs, np.empty((0, 2), np.int64)]), axis=0)
+        if len(pairs):
+            names, place = np.unique(pairs, return_inverse=True)
+            x, y = place.reshape(pairs.shape).T
+            texts = [self.texts[k] for k in names.tolist()]
+            lengths = np.array([len(t) for t in texts])
+            by = np.argsort(lengths[x])
+            same = np.zeros(len(x), bool)
+            for lo in range(0, len(by), PAIRS // 8):
+                at = by[lo:lo + PAIRS // 8]
+                same[at] = _verified(texts, lengths, x[at], y[at])
+            self.roots = list(union_find(np.concatenate((self.roots[0], pairs[same, 0])),
+                                         np.concatenate((self.roots[1], pairs[same, 1]))))
+        self.texts, self.pairs, self.waiting = {}, [], 0
+
+
+def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links among the lines of each job of a partition. Rows come sorted by job."""
+    links, held = LineLinks(), []
+
+    def finish():
+        table = pa.Table.from_batches(held)
+        links.add(*(table[c].to_numpy() for c in ("line_id", "side", "filed")), table["line"].to_pylist())
+
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -156,11 +185,14 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = [0, *(np.flatnonzero(jobs[1:] != jobs[:-1]) + 1).tolist(), len(jobs)]
         for lo, hi in zip(cuts, cuts[1:]):
             if held and held[-1].column("job")[0].as_py() != jobs[lo]:
-                yield links(pa.Table.from_batches(held))
+                finish()
                 held = []
             held.append(batch.slice(lo, hi - lo))
     if held:
-        yield links(pa.Table.from_batches(held))
+        finish()
+    links.settle()
+    a, b = links.roots
+    yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
 
 def _verified(texts: list[str], lengths: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -180,7 +212,7 @@ def _verified(texts: list[str], lengths: np.ndarray, x: np.ndarray, y: np.ndarra
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every line (``line_id``, ``line``) within ``EDITS`` edits of another."""
     buckets = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = materialize(lines.mapInArrow(_deal_segments(buckets), PACKED).repartition(buckets, "bucket")
+    met = materialize(lines.mapInArrow(_deal_segments(buckets), PACKED).repartitionById(buckets, "bucket")
                       .mapInArrow(_meetings, "key bigint, line_id bigint, filed boolean"), "line-meetings")
     wanted = broadcast_if_small(materialize(met.select("line_id").distinct(), "met-lines"))
     texts = materialize(lines.join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
