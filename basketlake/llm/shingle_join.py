@@ -216,8 +216,8 @@ def _jobs(open_sets: DataFrame, blocks: DataFrame, buckets: int) -> DataFrame:
 def link_sets(docs: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every shingle set that links to a different one."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select("text").mapInArrow(_deal_values(buckets), PACKED).repartition(buckets, "bucket")
-    by_set = dealt.mapInArrow(_shared_values(buckets), PACKED).repartition(buckets, "bucket")
+    dealt = docs.select("text").mapInArrow(_deal_values(buckets), PACKED).repartitionById(buckets, "bucket")
+    by_set = dealt.mapInArrow(_shared_values(buckets), PACKED).repartitionById(buckets, "bucket")
     open_sets = materialize(by_set.mapInArrow(
         _open_sets, "set_id bigint, size bigint, short bigint, shared array<bigint>"), "open-sets")
     lists = open_sets.select("set_id", F.explode(F.expr("slice(shared, 1, cast(short as int))")).alias("value"))
