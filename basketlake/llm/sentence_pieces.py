@@ -31,7 +31,9 @@ def default_model() -> str:
 
 
 def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """Add ``ids`` (piece ids) and ``n_ids`` to every row.
+    """Add ``ids`` (piece ids), ``n_ids`` and ``restored`` to every row.
+
+    ``restored`` tells whether decoding the ids gives back the text; it is checked as they are made.
 
     The ids are those of the SentencePiece library, except that a literal U+2581 is written as bytes,
     so that decoding gives back every text exactly. A null text has null ids, an empty one none.
@@ -44,10 +46,13 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
             ids, offsets = encode_texts(encoder, texts)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
             lists = pc.if_else(texts.is_valid(), lists, pa.scalar(None, lists.type))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "ids"])
+            restored = pc.equal(pc.fill_null(texts, ""), decode_ids(encoder.model, ids, offsets))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists, restored],
+                                             [*batch.schema.names, "ids", "restored"])
 
-    kept = docs.drop("ids", "n_ids")
-    schema = kept.select("*", F.lit(None).cast("array<int>").alias("ids")).schema
+    kept = docs.drop("ids", "n_ids", "restored")
+    schema = kept.select("*", F.lit(None).cast("array<int>").alias("ids"),
+                         F.lit(None).cast("boolean").alias("restored")).schema
     return kept.mapInArrow(run, schema).withColumn("n_ids", F.when(F.col("ids").isNotNull(), F.size("ids")))
 
 
@@ -69,15 +74,7 @@ def decode(encoded: DataFrame, model_file: str, text: str = "decoded") -> DataFr
     return kept.mapInArrow(run, kept.select("*", F.lit(None).cast("string").alias(text)).schema)
 
 
-def encode_and_verify(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``docs`` with piece ids, and ``restored``: whether decoding them gives back the text."""
-    model_file = model_file or default_model()
-    encoded = encode(docs.drop("restored"), model_file)
-    decoded = decode(encoded, model_file, "_decoded")
-    return decoded.withColumn("restored", F.col("_decoded").eqNullSafe(F.col("text"))).drop("_decoded")
-
-
 def encode_documents(spark, source_dir: str) -> DataFrame:
     """Piece ids of the ``documents`` table."""
     docs = spark.read.parquet(table_path(source_dir, "documents"))
-    return encode_and_verify(docs.select("doc_id", "text")).drop("text")
+    return encode(docs.select("doc_id", "text"), default_model()).drop("text")

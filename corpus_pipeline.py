@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.llm import sentence_pieces
 from basketlake.llm.decontamination import find_leaks
 from basketlake.llm.joins import broadcast_if_small
 from basketlake.llm.line_dedup import MIN_CHARS, dedup_lines
 from basketlake.llm.quality_rules import judge_quality
-from basketlake.llm.sentence_pieces import encode_and_verify
 from basketlake.llm.shingle_join import join_near_duplicates
 from basketlake.session import materialize, table_path
 
@@ -49,7 +49,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Add the piece ids of each text, checked by decoding them."""
-    return encode_and_verify(docs)
+    return sentence_pieces.encode(docs, sentence_pieces.default_model())
 
 
 STAGES = [
