@@ -45,9 +45,9 @@ def product_long_tail(lines: DataFrame) -> DataFrame:
     distributed global ordering, so a hot product never concentrates lines in one task.
     """
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("purchases"))
-    all_lines = lines.count()
     ranked = global_positions(per_product, [F.col("purchases").desc(), F.col("product_id").asc()],
                               value="purchases")
+    all_lines = ranked.agg(F.max("_cum")).first()[0]
     return ranked.select("product_id", "purchases", F.col("_pos").cast("bigint").alias("rank"),
                          (F.col("_cum") / F.lit(all_lines)).alias("cumulative_share"))
 

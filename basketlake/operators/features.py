@@ -183,7 +183,9 @@ def last_prior_targets(history: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def before_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Rows of each shopper from orders earlier than the shopper's target order."""
+    """Rows from orders earlier than the shopper's target order; all rows of shoppers without one,
+    so that rates over all shoppers are the same kind of rate in training and test features."""
     t = targets.select("user_id", F.col("order_number").alias("_target_number"))
-    return rows.join(t, "user_id", "inner").filter(F.col("order_number") < F.col("_target_number")) \
+    return rows.join(t, "user_id", "left") \
+               .filter(F.col("_target_number").isNull() | (F.col("order_number") < F.col("_target_number"))) \
                .drop("_target_number")

@@ -138,20 +138,19 @@ def similar_products(vectors: DataFrame, n: int = 50) -> DataFrame:
 
 
 def approx_similar_products(vectors: DataFrame, n: int = 50, max_df_share: float = 0.05,
-                            min_df_cap: int | None = None, max_df: int = 10_000) -> DataFrame:
+                            min_df_cap: int | None = None) -> DataFrame:
     """Near neighbours with exact scores, finding candidates only through rarer terms.
 
     Terms held by more than ``max_df_share`` of products (words of a department label, size
     units) do not generate candidate pairs. The cap never drops below ``min_df_cap``
-    (default 4 x n), since a small catalog needs its common terms to fill n neighbours, and
-    never exceeds ``max_df``: with an absolute cap C, the candidate pairs are at most C times
-    the number of (product, term) entries, so the work grows linearly with the catalog.
+    (default 4 x n), since a small catalog needs its common terms to fill n neighbours. It is a
+    share of the catalog, not a fixed number, so that a larger catalog keeps its neighbours.
     Each candidate is scored exactly over all shared terms, and ranks follow the stated order.
     """
     unit = _materialized_unit(vectors)
     n_docs = unit.select("product_id").distinct().count()
     floor_cap = min_df_cap if min_df_cap is not None else 4 * n
-    limit = max(min(max(int(max_df_share * n_docs), floor_cap), max_df), 2)
+    limit = max(int(max_df_share * n_docs), floor_cap, 2)
     rare = (unit.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
             .filter(F.col("df") <= limit).select("term"))
     return _top_n(_candidate_scores(unit, rare), n)

@@ -162,7 +162,7 @@ def dataset_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(root).select("user_id", "product_id", "target", "split", "label")
 
 
-def _fit(spark: SparkSession, source_dir: str, features=None, trees: int = 40):
+def _fit(spark: SparkSession, source_dir: str, features=None, trees: int = rm.TREES):
     t = LakeTables(spark, source_dir)
     training, test = reorder_datasets(t)
     training = training.checkpoint(eager=True)
@@ -194,7 +194,7 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rm.importances(model, features, 10), "rank int, feature string, importance double")
 
 
-def tune_reorder_model(spark: SparkSession, source_dir: str, trials: int = 20, trees: int = 15) -> DataFrame:
+def tune_reorder_model(spark: SparkSession, source_dir: str, trials: int = 20, trees: int = rm.TREES) -> DataFrame:
     t = LakeTables(spark, source_dir)
     training, _ = reorder_datasets(t)
     training = training.checkpoint(eager=True)
@@ -211,7 +211,7 @@ def tune_reorder_model(spark: SparkSession, source_dir: str, trials: int = 20, t
     return trials_df
 
 
-def feature_ablation(spark: SparkSession, source_dir: str, trees: int = 30) -> DataFrame:
+def feature_ablation(spark: SparkSession, source_dir: str, trees: int = rm.TREES) -> DataFrame:
     t = LakeTables(spark, source_dir)
     training, test = reorder_datasets(t)
     training = training.checkpoint(eager=True)

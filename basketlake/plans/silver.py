@@ -24,7 +24,7 @@ from basketlake.functions.casting import cast_to_schema, nan_to_null
 from basketlake.functions.text import normalize_label, normalize_product_name
 from basketlake.operators.dedup import dedup_by_composite_key, keep_first, newest_then_rest
 from basketlake.operators.filters import all_present, null_key_rejects, valid_line, valid_order_time
-from basketlake.sources.lake import lake_path, overwrite_table, write_quarantine
+from basketlake.sources.lake import lake_path, new_run_id, overwrite_table, write_quarantine
 
 
 def run_stamp(run_ts: dt.datetime | None) -> Column:
@@ -153,17 +153,17 @@ def _run_cleaning(spark: SparkSession, bronze: DataFrame, clean, table: str, con
 
 
 def run_silver_orders(spark: SparkSession, bronze: DataFrame, lake_root: str,
-                      run_ts: dt.datetime | None = None, run_id: str = "manual") -> JobResult:
+                      run_ts: dt.datetime | None = None, run_id: str | None = None) -> JobResult:
     """Clean bronze orders into silver (partitioned by eval_set), quarantining null keys."""
     return _run_cleaning(spark, bronze, clean_orders, "orders", SILVER_ORDERS,
-                         ["order_id", "user_id"], lake_root, run_ts, run_id)
+                         ["order_id", "user_id"], lake_root, run_ts, run_id or new_run_id())
 
 
 def run_silver_order_items(spark: SparkSession, bronze: DataFrame, table: str, lake_root: str,
-                           run_ts: dt.datetime | None = None, run_id: str = "manual") -> JobResult:
+                           run_ts: dt.datetime | None = None, run_id: str | None = None) -> JobResult:
     """Clean bronze basket lines (``order_products_prior`` or ``_train``) into silver."""
     return _run_cleaning(spark, bronze, clean_order_items, table, SILVER_ORDER_ITEMS,
-                         ["order_id", "product_id"], lake_root, run_ts, run_id)
+                         ["order_id", "product_id"], lake_root, run_ts, run_id or new_run_id())
 
 
 def label_coverage(enriched: DataFrame) -> DataFrame:

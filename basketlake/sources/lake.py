@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,11 @@ def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     writer.parquet(path)
 
 
+def new_run_id() -> str:
+    """A run id of its own for a run that names none, so that no run replaces another's rejects."""
+    return uuid.uuid4().hex
+
+
 def write_quarantine(rejects: DataFrame, path: str, reason: str | Column, run_id: str,
                      quarantine_ts: Column | None = None) -> int:
     """Store rejected rows with a reason, the run id and the write time.
