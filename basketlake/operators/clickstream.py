@@ -16,7 +16,6 @@ from basketlake.contracts import EVENT_TYPES
 from basketlake.functions import json as J
 from basketlake.functions.dates import parse_iso_utc, utc_parts
 from basketlake.operators.dedup import keep_first
-from basketlake.session import materialize
 
 REJECT_ORDER = ["malformed_json", "bad_event_id", "bad_user_id", "bad_session_id",
                 "bad_event_type", "bad_ts"]
@@ -67,11 +66,8 @@ def parse_click_events(raw: DataFrame) -> DataFrame:
           ["event_id", "user_id", "session_id", "event_type", "product_id", "query", "device", "event_ts"]],
         "reject_reason")
     # A later filter on reject_reason would be pushed below this projection and re-parse the
-    # payload once per check. Batch input is materialised once; a stream cannot be, so there
-    # the parsed row passes through a one-row generator, below which filters are not pushed.
-    if raw.isStreaming:
-        return result.select(F.inline(F.array(F.struct(*[F.col(c) for c in result.columns]))))
-    return materialize(result, "parsed-clicks")
+    # payload once per check. Filters are not pushed below a generator, here one of a single row.
+    return result.select(F.inline(F.array(F.struct(*result.columns))))
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:

@@ -22,15 +22,17 @@ def prior_orders(orders: DataFrame) -> DataFrame:
     return orders.filter(F.col("eval_set") == "prior")
 
 
-def purchase_history(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Clean prior lines with their prior order and catalog labels (null when not in the catalog)."""
+def purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Clean prior lines with their prior order."""
     o = prior_orders(orders).select("order_id", "user_id", "order_number", "order_dow",
                                     "order_hour_of_day", "days_since_prior_order")
+    return lines.select("order_id", "product_id", "add_to_cart_order", "reordered").join(o, "order_id")
+
+
+def purchase_history(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Purchases with catalog labels (null when not in the catalog)."""
     p = products.select("product_id", "product_name_clean", "aisle", "department")
-    return (lines.select("order_id", "product_id", "add_to_cart_order", "reordered")
-            .join(o, "order_id", "inner")
-            .join(p, "product_id", "left")
-            .select(*HISTORY_COLUMNS))
+    return purchases(lines, orders).join(p, "product_id", "left").select(*HISTORY_COLUMNS)
 
 
 def user_prior_order_counts(orders: DataFrame) -> DataFrame:

@@ -125,28 +125,8 @@ def sample_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.expectation_checks(t.orders, t.products, t.prior)
 
 
-def run_data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float = 0.05) -> DataFrame:
-    """The layer gate as a pipeline step: writes the report, quarantines the rows behind
-    failed null-rate checks with their reasons, and fails the run when any check failed."""
-    report = data_quality_gate(spark, source_dir, max_null_rate).checkpoint(eager=True)
-    root = new_work_dir(spark, "quality-gate")
-    report.write.mode("overwrite").parquet(f"{root}/report")
-    failed = [r["name"] for r in report.filter(~F.col("passed") & (F.col("check_name") == "null_rate")).collect()]
-    t = LakeTables(spark, source_dir)
-    sources = {"basket_orders": t.orders, "order_products_prior": t.prior, "products": t.products}
-    for name in failed:
-        table, column = name.split(".", 1)
-        col = F.col(column)
-        missing = col.isNull() | F.isnan(col) if column == "days_since_prior_order" else col.isNull()
-        rows = sources[table].filter(missing)
-        write_quarantine(rows, lake_path(root, "quarantine", table), f"null_rate {column}", "quality-gate")
-    quality.enforce_gate(report)
-    return report
-
-
-def data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float = 0.05) -> DataFrame:
-    """Layer gate report: bronze null rates, silver schemas and the silver-to-gold join ratio."""
-    t = LakeTables(spark, source_dir)
+def layer_report(t: LakeTables, max_null_rate: float) -> DataFrame:
+    """One row per check: bronze null rates, silver schemas and the silver-to-gold join ratio."""
     bronze = {"basket_orders": t.orders, "order_products_prior": t.prior, "products": t.products}
     silver_tables = {"orders": (t.silver_orders, SILVER_ORDERS.schema),
                      "order_products_prior": (t.silver_prior, SILVER_ORDER_ITEMS.schema),
@@ -154,6 +134,30 @@ def data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float
     return quality.quality_gate(bronze, silver_tables, t.silver_prior, t.silver_orders, max_null_rate)
 
 
+def data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float = 0.05,
+                      lake_root: str | None = None, fail_run: bool = False) -> DataFrame:
+    """Check every layer; write the report, and to quarantine the rows behind failed null rates.
+
+    Returns the report. With ``fail_run``, any failed check ends the run with an error after that.
+    Output goes to ``lake_root``, or else to a new folder below the shared one.
+    """
+    t = LakeTables(spark, source_dir)
+    root = lake_root or new_work_dir(spark, "quality-gate")
+    layer_report(t, max_null_rate).write.mode("overwrite").parquet(f"{root}/report")
+    report = spark.read.parquet(f"{root}/report")
+    sources = {"basket_orders": t.orders, "order_products_prior": t.prior, "products": t.products}
+    for row in report.filter(~F.col("passed") & (F.col("check_name") == "null_rate")).collect():
+        table, column = row["name"].split(".", 1)
+        missing = F.col(column).isNull()
+        if column == "days_since_prior_order":
+            missing = missing | F.isnan(column)
+        write_quarantine(sources[table].filter(missing), lake_path(root, "quarantine", table),
+                         f"null_rate {column}", f"quality-gate-{column}")
+    if fail_run:
+        quality.enforce_gate(report)
+    return report
+
+
 def catalog_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product name, aisle and department changes between catalog snapshots."""
     return quality.snapshot_changes(LakeTables(spark, source_dir).products, "product_id",

@@ -14,32 +14,33 @@ from basketlake.plans.silver import (SILVER_ORDER_ITEMS_PRIOR_SQL, SILVER_ORDER_
                                      SILVER_ORDERS_SQL, SILVER_PRODUCTS_SQL)
 from basketlake.plans.lake_jobs import PARSED_CLICKS_SQL, SILVER_CLICKSTREAM_SQL
 from basketlake.plans.tables import LakeTables
-from basketlake.session import new_work_dir
+from basketlake.session import materialize, new_work_dir
 
 
 def purchase_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return LakeTables(spark, source_dir).history
+    t = LakeTables(spark, source_dir)
+    return feat.purchase_history(t.silver_prior, t.silver_orders, t.silver_products)
 
 
 def user_product_reorder_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     t = LakeTables(spark, source_dir)
-    return feat.user_product_reorder_rate(t.history, t.silver_orders)
+    return feat.user_product_reorder_rate(t.purchases, t.silver_orders)
 
 
 def days_since_last_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.days_since_last_purchase(LakeTables(spark, source_dir).history)
+    return feat.days_since_last_purchase(LakeTables(spark, source_dir).purchases)
 
 
 def user_avg_order_size(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.user_avg_order_size(LakeTables(spark, source_dir).history)
+    return feat.user_avg_order_size(LakeTables(spark, source_dir).purchases)
 
 
 def product_global_reorder_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.product_global_reorder_rate(LakeTables(spark, source_dir).history)
+    return feat.product_global_reorder_rate(LakeTables(spark, source_dir).purchases)
 
 
 def add_to_cart_order_mean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.add_to_cart_order_mean(LakeTables(spark, source_dir).history)
+    return feat.add_to_cart_order_mean(LakeTables(spark, source_dir).purchases)
 
 
 def order_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def clickstream_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def interaction_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.interaction_matrix(LakeTables(spark, source_dir).history)
+    return feat.interaction_matrix(LakeTables(spark, source_dir).purchases)
 
 
 def product_tfidf(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def gold_recommendation_features(spark: SparkSession, source_dir: str) -> DataFr
     """Interaction matrix and product vectors, written as two gold tables; returns the matrix."""
     t = LakeTables(spark, source_dir)
     root = new_work_dir(spark, "gold-recommend")
-    matrix = feat.interaction_matrix(t.history)
+    matrix = feat.interaction_matrix(t.purchases)
     matrix.write.mode("overwrite").parquet(f"{root}/interaction_matrix")
     t.tfidf.write.mode("overwrite").parquet(f"{root}/product_vectors")
     written = spark.read.parquet(f"{root}/interaction_matrix")
@@ -102,13 +103,13 @@ def gold_recommendation_features(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def popularity_baseline(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    return rec.popularity_baseline(LakeTables(spark, source_dir).history, k)
+    return rec.popularity_baseline(LakeTables(spark, source_dir).purchases, k)
 
 
 def als_recommend(spark: SparkSession, source_dir: str) -> DataFrame:
     """ALS top-20 per shopper; user and product factors are saved beside the top-20 table."""
     t = LakeTables(spark, source_dir)
-    model = rec.fit_als(feat.interaction_matrix(t.history))
+    model = rec.fit_als(feat.interaction_matrix(t.purchases))
     root = new_work_dir(spark, "als")
     rec.save_factors(model, root)
     top = rec.als_top_n(model, 20)
@@ -120,7 +121,7 @@ def evaluate_recommenders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the recommenders; the table is written with the best method by precision marked."""
     t = LakeTables(spark, source_dir)
     similar = sim.similar_products(t.tfidf, 50).checkpoint(eager=True)
-    table = rec.evaluate_recommenders(t.history, similar, t.silver_orders, 10).checkpoint(eager=True)
+    table = rec.evaluate_recommenders(t.stored_purchases, similar, t.silver_orders, 10).checkpoint(eager=True)
     best = table.orderBy(F.col("precision_at_10").desc(), F.col("method")).limit(1).collect()[0]["method"]
     path = new_work_dir(spark, "recommender-comparison")
     table.withColumn("best", F.col("method") == F.lit(best)).write.mode("overwrite").parquet(path)
@@ -139,7 +140,7 @@ def sessionize(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sessions_by_inactivity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch sessions by 30 minutes of inactivity over all valid events."""
-    return sessions_by_gap(LakeTables(spark, source_dir).silver_clicks)
+    return sessions_by_gap(materialize(LakeTables(spark, source_dir).silver_clicks, "clean-clicks"))
 
 
 # ---------------------------------------------------------------- reorder model

@@ -197,23 +197,24 @@ def run_silver_products(spark: SparkSession, products: DataFrame, aisles: DataFr
 def merge_orders(state: DataFrame, extract: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Merge one bronze orders extract into a silver state that keeps ``run_date``.
 
-    ``state`` holds silver order columns plus the run_date of each order's chosen row.
-    Candidates are the state rows and the extract's chosen rows; per order the newest
-    run_date wins (the extract on a tie, so reruns are no-ops); a winner that fails the
-    range check removes the order, exactly as a full rebuild would.
+    ``state`` holds silver order columns plus the run_date of each order's chosen row. Per order
+    the newest run_date wins, and the extract on a tie. An extract row equal to the state's changes
+    nothing, not even ``_silver_ts``, so a rerun is a no-op. A winner that fails the range check
+    removes the order, exactly as a full rebuild would.
     """
-    new_rows = (chosen_orders(extract)
-                .withColumn("days_since_prior_order",
-                            nan_to_null(F.col("days_since_prior_order")).cast("float"))
-                .withColumn("_silver_ts", run_stamp(run_ts))
-                .withColumn("_new", F.lit(1)))
-    old_rows = state.withColumn("_new", F.lit(0))
-    cols = ["order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day",
-            "days_since_prior_order", "run_date", "_silver_ts", "_new"]
-    candidates = old_rows.select(*cols).unionByName(new_rows.select(*cols))
-    winners = keep_first(candidates, ["order_id"],
-                         [F.col("run_date").desc_nulls_last(), F.col("_new").desc()])
-    return winners.filter(valid_order_time()).drop("_new")
+    values = ["user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day",
+              "days_since_prior_order", "run_date"]
+    chosen = chosen_orders(extract).withColumns({
+        "days_since_prior_order": nan_to_null(F.col("days_since_prior_order")).cast("float"),
+        "_silver_ts": run_stamp(run_ts)})
+    old = state.select("order_id", F.struct(*values, "_silver_ts").alias("old"))
+    new = chosen.select("order_id", F.struct(*values, "_silver_ts").alias("new"))
+    older = F.coalesce(F.col("new.run_date") < F.col("old.run_date"), F.col("old.run_date").isNotNull())
+    same = F.struct(*[f"new.{c}" for c in values]).eqNullSafe(F.struct(*[f"old.{c}" for c in values]))
+    stays = F.col("old").isNotNull() & (F.col("new").isNull() | older | same)
+    winner = F.when(stays, F.col("old")).otherwise(F.col("new"))
+    return (old.join(new, "order_id", "full").select("order_id", winner.alias("winner"))
+            .select("order_id", "winner.*").filter(valid_order_time()))
 
 
 def initial_order_state(bronze: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:

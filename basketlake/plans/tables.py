@@ -2,7 +2,7 @@
 
 Frames are built lazily and memoised per instance, so a job composing several of them
 shares one logical plan per table. Gold frames that every downstream job aggregates again
-(purchase history, content vectors) are written once into the shared folder and read back.
+(stored purchases, content vectors) are written once into the shared folder and read back.
 """
 
 from __future__ import annotations
@@ -93,10 +93,13 @@ class LakeTables:
 
     # gold
     @cached_property
-    def history(self) -> DataFrame:
-        """Purchase history, materialised once: every gold feature aggregates it again."""
-        return materialize(feat.purchase_history(self.silver_prior, self.silver_orders, self.silver_products),
-                           "purchase-history")
+    def purchases(self) -> DataFrame:
+        return feat.purchases(self.silver_prior, self.silver_orders)
+
+    @cached_property
+    def stored_purchases(self) -> DataFrame:
+        """Purchases written once, for jobs that aggregate them several times."""
+        return materialize(self.purchases, "purchases")
 
     @cached_property
     def product_attrs(self) -> DataFrame:
@@ -110,7 +113,7 @@ class LakeTables:
     def gold_reorder(self) -> DataFrame:
         """Candidates of shoppers with a train order, labelled by that order's lines."""
         targets = feat.order_time_features(self.silver_orders)
-        return feat.reorder_features(self.history, feat.prior_orders(self.silver_orders), targets,
+        return feat.reorder_features(self.stored_purchases, feat.prior_orders(self.silver_orders), targets,
                                      self.silver_train, self.product_attrs, self.click_features)
 
     @cached_property
@@ -118,8 +121,8 @@ class LakeTables:
         """Candidates of shoppers with a train order, labelled by their last prior order and
         built only from earlier orders (training data that never sees the train orders)."""
         users = feat.order_time_features(self.silver_orders).select("user_id")
-        targets = feat.last_prior_targets(self.history, users)
-        history = feat.before_targets(self.history, targets)
+        targets = feat.last_prior_targets(self.stored_purchases, users)
+        history = feat.before_targets(self.stored_purchases, targets)
         orders = feat.before_targets(feat.prior_orders(self.silver_orders), targets)
         target_lines = self.silver_prior.select("order_id", "product_id")
         return feat.reorder_features(history, orders, targets.drop("order_number"), target_lines,

@@ -84,8 +84,9 @@ def insert_if_absent(target: DataFrame | None, batch: DataFrame, key: list[str],
 
 
 def file_order(df: DataFrame) -> DataFrame:
-    """Tag rows with their position in file order, right after the scan."""
-    return df.withColumn("_file_pos", F.monotonically_increasing_id())
+    """Tag rows with their position, right after the scan: files by path, rows as they stand in them."""
+    return df.withColumn("_file_pos", F.struct("_metadata.file_path", "_metadata.file_block_start",
+                                               F.monotonically_increasing_id().alias("row")))
 
 
 def rule_violations(rows: DataFrame, rules: dict[str, Column], keep: list[str]) -> DataFrame:

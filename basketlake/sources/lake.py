@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -84,10 +85,16 @@ def write_quarantine(rejects: DataFrame, path: str, reason: str | Column, run_id
     """Store rejected rows with a reason, the run id and the write time.
 
     Rows go to the ``_run_id`` partition of ``path``; a rerun with the same run id replaces
-    its own rows, so quarantine stays idempotent per run. Nothing is written when there
-    are no rejects. Returns the number of rows written.
+    its own rows, so quarantine stays idempotent per run. Without rejects, nothing is written
+    unless the run left some before: these give way to an empty partition. Returns the number
+    of rows written. ``run_id`` may hold letters, digits and ``-_.`` only, as it names a folder.
     """
+    if not re.fullmatch(r"[\w.-]+", run_id):
+        raise ValueError(f"run id not usable as a folder name: {run_id!r}")
     if rejects.isEmpty():
+        partition = f"{path}/_run_id={run_id}"
+        if folder_exists(rejects.sparkSession, partition):
+            rejects.limit(0).write.mode("overwrite").parquet(partition)
         return 0
     reason_col = reason if isinstance(reason, Column) else F.lit(reason)
     written = Observation("quarantined")

@@ -139,7 +139,9 @@ def test_merge_matches_full_rebuild(spark):
            (1, None, "prior", 1, 1, 9, None, D2)]
     state = silver.initial_order_state(orders(spark, old))
     merged = silver.merge_orders(state, orders(spark, new))
-    again = silver.merge_orders(merged, orders(spark, new))
+    merged = merged.checkpoint()
+    again = silver.merge_orders(merged, orders(spark, new), dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))
+    assert sorted(map(str, again.collect())) == sorted(map(str, merged.collect()))
     full = silver.clean_orders(orders(spark, old + new))
     cols = ["order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order"]
     want = sorted(tuple(r) for r in full.select(*cols).collect())

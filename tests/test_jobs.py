@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlake.contracts import BRONZE_ORDERS
 from basketlake.operators.quality import QualityGateFailed
 from basketlake.plans import bronze, loads, silver
-from basketlake.plans.exploration import run_data_quality_gate
+from basketlake.plans.exploration import data_quality_gate
 from basketlake.sources import files, lake
 from conftest import sf_dir
 
@@ -84,8 +84,13 @@ def test_csv_sample_keeps_key_order_with_nulls_first(spark):
     assert back.filter(F.col("eval_set") == "b").count() == 0
 
 
-def test_quality_gate_step_fails_the_run_only_on_failed_checks(spark):
-    report = run_data_quality_gate(spark, sf_dir("sf0.01"), max_null_rate=1.0)
-    assert report.filter("NOT passed").count() == 0
+def test_quality_gate_quarantines_rows_and_fails_the_run_on_request(spark):
+    assert data_quality_gate(spark, sf_dir("sf0.01"), 1.0, fail_run=True).filter("NOT passed").count() == 0
+    root = scratch()
+    report = data_quality_gate(spark, sf_dir("sf0.01"), 0.0, lake_root=root)
+    assert report.filter("name = 'products.product_name' AND NOT passed").count() == 1
+    held = spark.read.parquet(f"{root}/quarantine/products").filter("_rejection_reason = 'null_rate product_name'")
+    products = spark.read.parquet(f"{sf_dir('sf0.01')}/products.parquet")
+    assert held.count() == products.filter("product_name IS NULL").count() > 0
     with pytest.raises(QualityGateFailed):
-        run_data_quality_gate(spark, sf_dir("sf0.01"), max_null_rate=0.0)
+        data_quality_gate(spark, sf_dir("sf0.01"), 0.0, fail_run=True)

@@ -8,8 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from basketlake.contracts import BRONZE_ORDER_ITEMS, BRONZE_PRODUCTS, CATALOG_PAGES
+from basketlake.contracts import BRONZE_DEPARTMENTS, BRONZE_ORDER_ITEMS, BRONZE_PRODUCTS, CATALOG_PAGES
 from basketlake.operators import catalog
+from basketlake.plans.loads import load_export
 from basketlake.sources import catalog_api, catalog_tables, files, lake
 
 D1, D2 = dt.date(2026, 3, 2), dt.date(2026, 3, 16)
@@ -64,6 +65,8 @@ def test_quarantine_is_idempotent_per_run(spark):
     lake.write_quarantine(rejects.limit(1), path, "null key", "r2")
     q = lake.read_quarantine(spark, path, BRONZE_ORDER_ITEMS.schema)
     assert q.filter(F.col("_run_id") == "r1").count() == 2 and q.count() == 3
+    assert lake.write_quarantine(rejects.limit(0), path, "null key", "r1") == 0
+    assert [r["_run_id"] for r in lake.read_quarantine(spark, path, BRONZE_ORDER_ITEMS.schema).collect()] == ["r2"]
     empty = os.path.join(scratch(), "none")
     assert lake.write_quarantine(rejects.limit(0), empty, "x", "r1") == 0
     assert not os.path.exists(empty)
@@ -166,3 +169,16 @@ def test_listing_pages_and_documents(spark):
     assert bodies[2]["items"][0]["product_id"] == 1000 and bodies[1]["total"] == 2500
     back = catalog.decode_page_documents(docs)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in p.collect())
+
+
+def test_first_row_in_file_order_loads_whatever_the_file_sizes(spark):
+    export = os.path.join(scratch(), "export")
+    os.makedirs(export)
+    header = "department_id,department\n"
+    with open(f"{export}/a.csv", "w") as small, open(f"{export}/b.csv", "w") as large:
+        small.write(header + "7,first\n7,second\n")
+        large.write(header + "7,third\n" + "".join(f"{i},{'x' * 90}\n" for i in range(8, 3000)))
+    contract = BRONZE_DEPARTMENTS
+    loaded = load_export(spark, export, os.path.join(scratch(), "target"), contract, contract.without("run_date"))
+    assert loaded.target.filter("department_id = 7").first()["department"] == "first"
+    assert loaded.appended == 2993
