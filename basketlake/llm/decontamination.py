@@ -33,17 +33,20 @@ def template_words(text: str = "text") -> Column:
 
 
 def template_windows(rows: DataFrame, key: str, values: bool) -> DataFrame:
-    """One row per window: its hash ``h``, and with ``values`` its marked words."""
-    words = rows.select(key, template_words().alias("words")).filter(F.size("words") >= WINDOW)
-    typed = words.withColumn("typed", F.transform(
-        "words", lambda w: F.when(w < ABOVE_MARKS, F.substring(w, 1, 1)).otherwise(w)))
-    hashed = "xxhash64(" + ", ".join(f"typed[i + {k}]" for k in range(WINDOW)) + ")"
-    if not values:
-        windows = F.expr(f"transform(sequence(0, size(typed) - {WINDOW}), i -> {hashed})")
-        return typed.select(key, F.explode(windows).alias("h"))
-    windows = F.expr(f"""transform(sequence(0, size(typed) - {WINDOW}), i ->
-                         struct({hashed} as h, slice(words, i + 1, {WINDOW}) as words))""")
-    return typed.select(key, F.explode(windows).alias("x")).select(key, "x.*")
+    """One row per window: its hash ``h``, and with ``values`` its marked words.
+
+    Words become numbers before the windows are laid out, so that windows are hashed by compiled
+    code. Short texts are left out by an empty sequence: Spark would move a filter on the words
+    below their making, and make them twice.
+    """
+    marked = rows.select(key, template_words().alias("words"))
+    codes = F.transform("words", lambda w: F.xxhash64(
+        F.when(w < ABOVE_MARKS, F.substring(w, 1, 1)).otherwise(w)))
+    coded = marked.select(key, codes.alias("codes"), *["words"] * values)
+    starts = F.expr(f"if(size(codes) >= {WINDOW}, sequence(0, size(codes) - {WINDOW}), array())")
+    hashed = F.expr("xxhash64(" + ", ".join(f"codes[i + {k}]" for k in range(WINDOW)) + ")")
+    window = [F.expr(f"slice(words, i + 1, {WINDOW})").alias("words")] * values
+    return coded.withColumn("i", F.explode(starts)).select(key, hashed.alias("h"), *window)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
