@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from basketlake.llm.arrow_text import ragged, text_bytes
 
 SPACE, NEVER = 0x20, np.int64(1) << 40
-KNOWN_UNITS = 1 << 20  # encoded units a task remembers before it starts afresh
+KNOWN_UNITS = 1 << 18   # encoded units a task remembers before it starts afresh
+INDEX_BYTES = 1 << 19   # text indexed at once; a longer unit is indexed alone and whole
 
 
 class PieceModel:
@@ -263,10 +264,16 @@ class UnitEncoder:
         if len(self.units) + len(new) > KNOWN_UNITS:
             self._forget()
             new = units
-        ids, offsets = encode_units(self.model, new)
+        ids, sizes = [self.ids], [np.diff(self.offsets)]
+        group = np.cumsum(pc.binary_length(new).to_numpy(zero_copy_only=False), dtype=np.int64) // INDEX_BYTES
+        cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+        for lo, hi in zip(cuts, cuts[1:]):
+            part, offsets = encode_units(self.model, new.slice(lo, hi - lo))
+            ids.append(part)
+            sizes.append(np.diff(offsets))
         self.units = pa.concat_arrays([self.units, new])
-        self.offsets = np.concatenate((self.offsets, offsets[1:] + len(self.ids)))
-        self.ids = np.concatenate((self.ids, ids))
+        self.ids = np.concatenate(ids)
+        self.offsets = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
         at = pc.index_in(units, value_set=self.units).to_numpy(zero_copy_only=False)
         sizes = np.diff(self.offsets)[at]
         return self.ids[ragged(self.offsets[at], sizes)], np.concatenate(([0], np.cumsum(sizes)))
