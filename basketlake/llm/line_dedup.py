@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.arrow_text import SpanHasher, mixed, slices
@@ -24,7 +24,7 @@ from basketlake.llm.packed import PACKED, pack, unpack
 from basketlake.session import materialize, table_path
 
 EDITS = 2
-MIN_CHARS = 20   # shorter lines (headings, list items, blank lines) are left alone
+MIN_CHARS = 20   # shorter lines only count as repeated when they are equal
 TILE = 500       # lines of a group that one task compares with as many others
 PAIRS = 100_000  # pairs compared at once
 
@@ -228,16 +228,22 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     return connected_components(links)
 
 
+def has_text(line) -> Column:
+    """Whether a line holds anything but white space."""
+    return F.rlike(line, F.lit(r"[^\s\p{Z}]"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places (``doc_id``, ``text_id``, ``dropped``: line numbers from 0) of lines that occur earlier.
 
     Earlier means in a document with a smaller id, or higher up in the same one.
     """
     lines = (docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n"))
-                         .alias("at", "line")).filter(F.char_length("line") >= MIN_CHARS)
+                         .alias("at", "line")).filter(has_text("line"))
              .withColumn("line_id", F.xxhash64("line")))
     places = materialize(lines.select("doc_id", "text_id", "at", "line_id"), "line-places")
-    near = similar_lines(lines.select("line_id", "line")).withColumnsRenamed({"node": "line_id"})
+    long = lines.filter(F.char_length("line") >= MIN_CHARS)
+    near = similar_lines(long.select("line_id", "line")).withColumnsRenamed({"node": "line_id"})
     first = (places.groupBy("line_id").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
              .join(near, "line_id", "left").withColumn("class", F.coalesce("component", "line_id")))
     first = materialize(first, "line-classes")
@@ -251,7 +257,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that occur earlier in the corpus, exactly or within ``EDITS`` edits.
 
     The first of all similar lines stays, where similarity carries over from line to line. Lines under
-    ``MIN_CHARS`` characters stay. ``n_lines`` and ``n_dropped`` count a document's lines and those
+    ``MIN_CHARS`` characters are removed only if equal to an earlier one, and blank lines stay. ``n_lines`` and ``n_dropped`` count a document's lines and those
     removed; an existing ``n_chars`` is brought up to date. A null text stays null and an empty one empty.
     Exactly repeated rows count as one document and are cleaned alike.
     """

@@ -131,10 +131,16 @@ def test_lines(spark, no_docs):
     docs = [(1, f"{line}\nshort\nunique line number one of the first text", 0), (2, f"short\n{line[:-3]}s.\n{line}", 0),
             (3, None, 0), (4, "", 0), (5, "Another line that shares nothing with the others.", 0)]
     got = {r.doc_id: r.text for r in line_dedup.dedup_lines(spark.createDataFrame(docs, DOCS)).collect()}
-    assert got == {1: docs[0][1], 2: "short", 3: None, 4: "", 5: docs[4][1]}
+    assert got == {1: docs[0][1], 2: "", 3: None, 4: "", 5: docs[4][1]}
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
 
+def test_short_lines_go_only_when_equal(spark):
+    docs = [(1, "Read more\n\n今日は晴れです。\nPage 1", 0), (2, "Page 2\n\nRead more\n \n今日は晴れです。\nRead more", 0)]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.dedup_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == {1: (docs[0][1], 0), 2: ("Page 2\n\n ", 3)}
+
+
 def test_shards_hold_every_document_once(docs, tmp_path):
     for size in (1, 2, 5, 1000):
         assert sorted(token_shards.permuted(np.arange(size), size, "k")) == list(range(size))
