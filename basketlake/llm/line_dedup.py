@@ -4,7 +4,8 @@ Equal lines are found by hash. For lines within ``EDITS`` edits, every line is s
 ``EDITS + 1`` segments: whatever the edits, one segment stays whole in the other line, at nearly the
 same place. Each line files its segments under its length, and looks up those of its own substrings
 that could be such a segment for a line of the same or a slightly smaller length. Lines that meet are
-compared by a banded bit-parallel edit distance.
+compared by a banded bit-parallel edit distance. A line goes only if an earlier line within the edits
+stays, so chains of small steps do not take away lines unlike all that remain.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.arrow_text import SpanHasher, mixed, slices
-from basketlake.llm.components import connected_components, union_find
+from basketlake.llm.components import connected_components
 from basketlake.llm.joins import broadcast_if_small
 from basketlake.llm.packed import PACKED, pack, unpack
 from basketlake.session import materialize, table_path
@@ -27,6 +28,7 @@ EDITS = 2
 MIN_CHARS = 20   # shorter lines only count as repeated when they are equal
 TILE = 500       # lines of a group that one task compares with as many others
 PAIRS = 100_000  # pairs compared at once
+NEIGHBOURS = 50  # earlier lines listed for a line at a time; those beyond are found once these are settled
 
 
 def segment_keys(chars: np.ndarray, starts: np.ndarray,
@@ -132,19 +134,25 @@ def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LineLinks:
-    """Compares pairs of lines, many jobs' at once, and keeps at most one link per line."""
+    """Compares pairs of lines, many jobs' at once, and links lines to their first ``NEIGHBOURS`` earlier ones.
+
+    A row of ``links`` holds a line, an earlier line within the edits, and that one's place. Lines with
+    more neighbours than listed are in ``more``.
+    """
 
     def __init__(self):
         self.texts: dict[int, str] = {}
+        self.places: list[np.ndarray] = []
         self.pairs: list[np.ndarray] = []
         self.waiting = 0
-        self.roots = [np.empty(0, np.int64)] * 2
+        self.links, self.more = np.empty((0, 4), np.int64), np.empty(0, np.int64)
 
-    def add(self, ids: np.ndarray, side: np.ndarray, filed: np.ndarray, texts: list[str]) -> None:
+    def add(self, ids: np.ndarray, places: np.ndarray, side: np.ndarray, filed: np.ndarray, texts: list[str]) -> None:
         """All pairs of a job that may link: one line filed the key, and the lengths are close."""
         lengths = np.array([len(t) for t in texts])
         left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
         self.texts.update(zip(ids.tolist(), texts))
+        self.places.append(np.column_stack((ids, places)))
         x, y = (m.ravel() for m in np.meshgrid(left, right, indexing="ij"))
         near = (np.abs(lengths[x] - lengths[y]) <= EDITS) & (ids[x] != ids[y]) & (filed[x] | filed[y])
         pairs = np.column_stack((np.minimum(ids[x], ids[y])[near], np.maximum(ids[x], ids[y])[near]))
@@ -165,18 +173,35 @@ class LineLinks:
             for lo in range(0, len(by), PAIRS // 8):
                 at = by[lo:lo + PAIRS // 8]
                 same[at] = _verified(texts, lengths, x[at], y[at])
-            self.roots = list(union_find(np.concatenate((self.roots[0], pairs[same, 0])),
-                                         np.concatenate((self.roots[1], pairs[same, 1]))))
-        self.texts, self.pairs, self.waiting = {}, [], 0
+            self._link(names, x[same], y[same])
+        self.texts, self.places, self.pairs, self.waiting = {}, [], [], 0
+
+    def _link(self, names: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+        places = np.concatenate(self.places)
+        ids, at = np.unique(places[:, 0], return_index=True)
+        places = places[at[np.searchsorted(ids, names)]]
+        rank = np.empty(len(names), np.int64)
+        rank[np.lexsort(places.T)] = np.arange(len(names))
+        early = np.where(rank[x] < rank[y], x, y)
+        links = np.concatenate((self.links, np.column_stack((names[x + y - early], places[early]))))
+        links = links[np.lexsort((links[:, 1], links[:, 2], links[:, 3], links[:, 0]))]
+        links = links[np.concatenate(([True], (links[1:, :2] != links[:-1, :2]).any(axis=1)))[:len(links)]]
+        _, heads, counts = np.unique(links[:, 0], return_index=True, return_counts=True)
+        listed = np.arange(len(links)) - np.repeat(heads, counts) < NEIGHBOURS
+        self.links, self.more = links[listed], np.union1d(self.more, links[~listed, 0])
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links among the lines of each job of a partition. Rows come sorted by job."""
+    """Links among the lines of each job of a partition. Rows come sorted by job.
+
+    A line with more neighbours than listed is also linked to itself.
+    """
     links, held = LineLinks(), []
 
     def finish():
         table = pa.Table.from_batches(held)
-        links.add(*(table[c].to_numpy() for c in ("line_id", "side", "filed")), table["line"].to_pylist())
+        ids, at, doc, side, filed = (table[c].to_numpy() for c in ("line_id", "at", "doc", "side", "filed"))
+        links.add(ids, np.column_stack((at, doc)), side, filed, table["line"].to_pylist())
 
     for batch in batches:
         if not batch.num_rows:
@@ -191,8 +216,8 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held:
         finish()
     links.settle()
-    a, b = links.roots
-    yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+    late, early = (np.concatenate((links.links[:, k], links.more)) for k in (0, 1))
+    yield pa.RecordBatch.from_arrays([pa.array(late), pa.array(early)], ["late", "early"])
 
 
 def _verified(texts: list[str], lengths: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -209,23 +234,88 @@ def _verified(texts: list[str], lengths: np.ndarray, x: np.ndarray, y: np.ndarra
     return out
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of every line (``line_id``, ``line``) within ``EDITS`` edits of another."""
+def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines that go (true) and lines that stay (false) among whole components of links."""
+    table = pa.Table.from_batches(batches, pa.schema([("late", pa.int64()), ("early", pa.int64())]))
+    nodes, ends = np.unique(np.concatenate([table[c].to_numpy() for c in ("late", "early")]), return_inverse=True)
+    late, early = ends[:len(table)], ends[len(table):]
+    by = np.argsort(early, kind="stable")
+    after, cuts = late[by].tolist(), np.searchsorted(early[by], np.arange(len(nodes) + 1)).tolist()
+    waits, goes = np.bincount(late, minlength=len(nodes)).tolist(), [None] * len(nodes)
+    todo = [k for k, n in enumerate(waits) if not n]
+    for k in todo:
+        goes[k] = False
+    while todo:
+        k = todo.pop()
+        for line in after[cuts[k]:cuts[k + 1]]:
+            waits[line] -= 1
+            if goes[line] is None and (not goes[k] or not waits[line]):
+                goes[line] = not goes[k]
+                todo.append(line)
+    known = [k for k, x in enumerate(goes) if x is not None]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes[known]), pa.array([goes[k] for k in known], pa.bool_())],
+                                     ["line_id", "goes"])
+
+
+def _without(links: DataFrame, gone: DataFrame) -> DataFrame:
+    """Links between lines that are not ``gone``."""
+    for end in ("late", "early"):
+        links = links.join(gone.select(F.col("line_id").alias(end)), end, "left_anti")
+    return links
+
+
+def settled_lines(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines that go by ``links`` (``late``, ``early``), and lines that more neighbours must decide.
+
+    A line without earlier neighbours stays, and those linked to it go. This settles large groups of
+    like lines at once; the chains that remain are followed within their components.
+    """
+    first = links.select(F.col("early")).distinct().join(links.select(F.col("late").alias("early")), "early", "left_anti")
+    gone = materialize(links.join(first, "early", "left_semi").select(F.col("late").alias("line_id")).distinct(),
+                       "lines-gone")
+    rest = materialize(_without(links, gone), "line-links")
+    if rest.isEmpty():
+        return gone, rest.select(F.col("late").alias("line_id"))
+    groups = connected_components(rest.select(F.col("late").alias("a"), F.col("early").alias("b")))
+    buckets = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settled = materialize(rest.join(groups.withColumnRenamed("node", "late"), "late", "left")
+                          .repartition(buckets, F.coalesce("component", "late")).select("late", "early")
+                          .mapInArrow(_settle, "line_id bigint, goes boolean"), "lines-settled")
+    gone = gone.unionByName(settled.filter("goes").select("line_id"))
+    return gone, rest.select(F.col("late").alias("line_id")).distinct().join(settled, "line_id", "left_anti")
+
+
+def near_earlier_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
+    """``line_id`` of every line (``line_id``, ``line``) within ``EDITS`` edits of an earlier line that stays.
+
+    ``first`` holds the first place (``doc_id``, ``at``) of every line.
+    """
     buckets = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = materialize(lines.mapInArrow(_deal_segments(buckets), PACKED).repartitionById(buckets, "bucket")
                       .mapInArrow(_meetings, "key bigint, line_id bigint, filed boolean"), "line-meetings")
     wanted = broadcast_if_small(materialize(met.select("line_id").distinct(), "met-lines"))
-    texts = materialize(lines.join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
-    # Groups that met under a key used by many lines are cut into tiles; each pair of tiles is a job.
-    tiles = met.groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    jobs = (met.join(tiles, "key").withColumn("tile", F.expr("cast(pmod(xxhash64(line_id), tiles) as int)"))
-            .withColumn("x", F.explode(F.expr("""transform(sequence(0, tiles - 1), t -> struct(
-                xxhash64(key, least(t, tile), greatest(t, tile)) as job,
-                case when t = tile then 2 when t > tile then 0 else 1 end as side))""")))
-            .select("x.job", "x.side", "line_id", "filed"))
-    links = (jobs.join(texts, "line_id").repartition(buckets, "job").sortWithinPartitions("job")
-             .mapInArrow(_compare, "a bigint, b bigint"))
-    return connected_components(links)
+    places = first.selectExpr("line_id", f"coalesce(first.doc_id, {-1 << 63}) as doc", "cast(first.at as bigint) as at")
+    texts = materialize(lines.join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]).join(places, "line_id"),
+                        "line-texts")
+    gone = None
+    while True:
+        # Groups that met under a key used by many lines are cut into tiles; each pair of tiles is a job.
+        tiles = met.groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+        jobs = (met.join(tiles, "key").withColumn("tile", F.expr("cast(pmod(xxhash64(line_id), tiles) as int)"))
+                .withColumn("x", F.explode(F.expr("""transform(sequence(0, tiles - 1), t -> struct(
+                    xxhash64(key, least(t, tile), greatest(t, tile)) as job,
+                    case when t = tile then 2 when t > tile then 0 else 1 end as side))""")))
+                .select("x.job", "x.side", "line_id", "filed"))
+        links = materialize(jobs.join(texts, "line_id").repartition(buckets, "job").sortWithinPartitions("job")
+                            .mapInArrow(_compare, "late bigint, early bigint").distinct(), "line-links")
+        more, undecided = settled_lines(links)
+        gone = more if gone is None else gone.unionByName(more)
+        undecided = materialize(undecided, "lines-undecided")
+        if undecided.isEmpty():
+            return gone
+        # Once more without the lines gone, where a line undecided met others.
+        keys = met.join(undecided, "line_id", "left_semi").select("key").distinct()
+        met = materialize(met.join(more, "line_id", "left_anti").join(keys, "key", "left_semi"), "line-meetings")
 
 
 def has_text(line) -> Column:
@@ -242,21 +332,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                          .alias("at", "line")).filter(has_text("line"))
              .withColumn("line_id", F.xxhash64("line")))
     places = materialize(lines.select("doc_id", "text_id", "at", "line_id"), "line-places")
+    first = materialize(places.groupBy("line_id").agg(F.min(F.struct("doc_id", "at")).alias("first"),
+                                                      F.count("*").alias("n")), "first-places")
     long = lines.filter(F.char_length("line") >= MIN_CHARS)
-    near = similar_lines(long.select("line_id", "line")).withColumnsRenamed({"node": "line_id"})
-    first = (places.groupBy("line_id").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-             .join(near, "line_id", "left").withColumn("class", F.coalesce("component", "line_id")))
-    first = materialize(first, "line-classes")
-    kept = first.groupBy("class").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).filter("total > 1")
-    found = places.join(first.select("line_id", "class").join(kept, "class"), "line_id")
-    return (found.filter(~F.struct("doc_id", "at").eqNullSafe(F.col("kept")))
-            .groupBy("doc_id", "text_id").agg(F.collect_set("at").alias("dropped")))
+    near = near_earlier_lines(long.select("line_id", "line"), first).withColumn("near", F.lit(True))
+    repeated = first.join(near, "line_id", "left").filter("near or n > 1")
+    found = places.join(repeated, "line_id").filter(
+        F.col("near").isNotNull() | ~F.struct("doc_id", "at").eqNullSafe(F.col("first")))
+    return found.groupBy("doc_id", "text_id").agg(F.collect_set("at").alias("dropped"))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that occur earlier in the corpus, exactly or within ``EDITS`` edits.
 
-    The first of all similar lines stays, where similarity carries over from line to line. Lines under
+    A line goes if it equals an earlier one or is within ``EDITS`` edits of an earlier one that stays. Lines under
     ``MIN_CHARS`` characters are removed only if equal to an earlier one, and blank lines stay. ``n_lines`` and ``n_dropped`` count a document's lines and those
     removed; an existing ``n_chars`` is brought up to date. A null text stays null and an empty one empty.
     Exactly repeated rows count as one document and are cleaned alike.

@@ -141,6 +141,27 @@ def test_short_lines_go_only_when_equal(spark):
     assert got == {1: (docs[0][1], 0), 2: ("Page 2\n\n ", 3)}
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_lines_go_only_if_near_a_line_that_stays(spark):
+    lines = [f"Chapter number {k * 37 % 1000:04} starts" for k in range(500)] + ["-" * k for k in range(20, 60)]
+    assert sum(edits(lines[499], x) <= line_dedup.EDITS for x in lines[:499]) > line_dedup.NEIGHBOURS
+    kept = []
+    for line in lines:
+        if all(edits(line, x) > line_dedup.EDITS for x in kept):
+            kept.append(line)
+    table = spark.createDataFrame([(k, line, 0) for k, line in enumerate(lines)], DOCS)
+    got = [r.text for r in line_dedup.dedup_lines(table).orderBy("doc_id").collect() if r.text]
+    assert got == kept and len(kept) > 15
+
+
 def test_shards_hold_every_document_once(docs, tmp_path):
     for size in (1, 2, 5, 1000):
         assert sorted(token_shards.permuted(np.arange(size), size, "k")) == list(range(size))
