@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketlake.llm import sentence_pieces
 from basketlake.llm.decontamination import find_leaks
 from basketlake.llm.joins import broadcast_if_small
-from basketlake.llm.line_dedup import MIN_CHARS, dedup_lines
+from basketlake.llm.line_dedup import dedup_lines, has_text
 from basketlake.llm.quality_rules import judge_quality
 from basketlake.llm.shingle_join import join_near_duplicates
 from basketlake.session import materialize, table_path
@@ -31,10 +31,9 @@ def quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove lines that occur earlier in the corpus, and documents left with nothing but short lines."""
+    """Remove lines that occur earlier in the corpus, and documents left with nothing but blank lines."""
     cleaned = dedup_lines(docs)
-    substance = F.exists(F.split("text", "\n"), lambda line: F.char_length(line) >= MIN_CHARS)
-    return cleaned.filter((F.col("n_dropped") == 0) | substance).select(docs.columns)
+    return cleaned.filter((F.col("n_dropped") == 0) | has_text("text")).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
