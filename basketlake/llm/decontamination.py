@@ -1,9 +1,9 @@
 """Benchmark decontamination that also catches re-parameterised questions.
 
-Benchmark items and documents are brought to template form: numbers, names and units become typed
-placeholders. Windows of eight template words are hashed and joined. Where a match differs in its
-placeholders, their values must correspond: one value of the item always stands for the same value
-in the document, as when a question is reused with other numbers.
+Windows of eight lower-case words are hashed and joined, once as they are and once in template form,
+where numbers, names and units become typed placeholders. Where a match differs in its placeholders,
+their values must correspond: one value of the item always stands
+for the same value in the document, as when a question is reused with other numbers.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from basketlake.llm.joins import broadcast_if_small
 from basketlake.session import materialize, table_path
 
 WINDOW = 8
-MIN_LITERAL = 5     # words of a benchmark window that must not be placeholders
+MIN_LITERAL = 5     # words that must not be placeholders in a window whose values may differ
 MIN_SHARE = 0.5     # share of an item's windows needed where placeholder values differ
 UNITS = "km|cm|mm|m|kg|mg|g|l|ml|s|ms|min|h|hours?|minutes?|seconds?|days?|miles?|feet|inches|dollars?|euros?|percent"
 # Marks put before numbers, names and units; they sort below every letter and digit.
@@ -26,64 +26,84 @@ def template_words(text: str = "text") -> Column:
     """Lower-case words of a text; numbers, units after numbers, and capitalised words inside a
     sentence carry a mark of their type. A null text has no words."""
     marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"\p{N}+(?:[.,]\p{N}+)*", NUMBER + "$0")
-    marked = F.regexp_replace(marked, rf"({NUMBER}[\p{{N}}.,]*\p{{N}})\s?({UNITS})\b", f"$1 {UNIT}$2")
+    marked = F.regexp_replace(marked, rf"({NUMBER}[\p{{N}}.,]*\p{{N}})\s?((?i:{UNITS}))\b", f"$1 {UNIT}$2")
     marked = F.regexp_replace(marked, r"\p{Lu}(?<=\p{Ll},?\s\p{Lu})\p{L}+", NAME + "$0")
     between = rf"(?:[^\p{{L}}\p{{N}}{NUMBER}-{UNIT}.,]|[.,](?!\p{{N}}))+"
     return F.filter(F.split(F.lower(marked), between), lambda w: w != "")
 
 
-def template_windows(rows: DataFrame, key: str, values: bool) -> DataFrame:
-    """One row per window: its hash ``h``, and with ``values`` its marked words.
+def _bare(word: Column) -> Column:
+    return F.translate(word, NUMBER + NAME + UNIT, "")
+
+
+def word_windows(rows: DataFrame, key: str, values: bool) -> DataFrame:
+    """Hashes ``h`` of every window, as it is and in template form; one if it has no placeholders.
+
+    With ``values`` also the window's place ``i`` and its marked words.
 
     Words become numbers before the windows are laid out, so that windows are hashed by compiled
     code. Short texts are left out by an empty sequence: Spark would move a filter on the words
     below their making, and make them twice.
     """
     marked = rows.select(key, template_words().alias("words"))
-    codes = F.transform("words", lambda w: F.xxhash64(
-        F.when(w < ABOVE_MARKS, F.substring(w, 1, 1)).otherwise(w)))
+    codes = F.transform("words", lambda w: F.struct(
+        F.xxhash64(_bare(w)).alias("plain"),
+        F.xxhash64(F.when(w < ABOVE_MARKS, F.substring(w, 1, 1)).otherwise(_bare(w))).alias("typed")))
     coded = marked.select(key, codes.alias("codes"), *["words"] * values)
     starts = F.expr(f"if(size(codes) >= {WINDOW}, sequence(0, size(codes) - {WINDOW}), array())")
-    hashed = F.expr("xxhash64(" + ", ".join(f"codes[i + {k}]" for k in range(WINDOW)) + ")")
-    window = [F.expr(f"slice(words, i + 1, {WINDOW})").alias("words")] * values
-    return coded.withColumn("i", F.explode(starts)).select(key, hashed.alias("h"), *window)
+    plain, typed = (F.expr("xxhash64(" + ", ".join(f"codes[i + {k}].{form}" for k in range(WINDOW)) + ")").alias(form)
+                    for form in ("plain", "typed"))
+    window = ["i", F.expr(f"slice(words, i + 1, {WINDOW})").alias("words")] if values else []
+    hashed = coded.withColumn("i", F.explode(starts)).select(key, plain, typed, *window)
+    both = F.expr("explode(if(plain = typed, array(plain), array(plain, typed)))").alias("h")
+    return hashed.select(key, both, *(["i", "words", "plain"] if values else []))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and the benchmark item it contains.
 
-    ``n_windows`` counts the item's windows found and ``share`` their part of all; ``exact`` tells
-    whether any was found word for word. A pair is reported if so, or if at least ``MIN_SHARE`` of the
-    windows were found and all placeholder values correspond. Items of under eight words cannot be
-    told from chance and match nothing; neither do null texts. Repeated rows count once.
+    ``exact`` tells whether the document holds any of the item's windows word for word, in any case of
+    letters. Other pairs are reported if the
+    document holds ``MIN_SHARE`` of the windows with ``MIN_LITERAL`` fixed words and all its
+    placeholder values correspond (``consistent``). ``n_windows`` and ``share`` are the larger of both
+    counts and shares. Items of under eight words cannot be told from chance and match nothing;
+    neither do null texts. Repeated rows count once.
 
     Documents are searched by hash alone first; words are only compared for those with a match.
     """
-    items = template_windows(benchmark, "item_id", values=True).select(
-        "item_id", "h", F.col("words").alias("item_words")).distinct()
+    items = word_windows(benchmark, "item_id", values=True).withColumnsRenamed({"i": "item_i", "words": "item_words"})
     literal = F.size(F.filter("item_words", lambda w: w >= ABOVE_MARKS))
-    items = materialize(items.filter(literal >= MIN_LITERAL), "benchmark-windows")
-    totals = items.groupBy("item_id").agg(F.count_distinct("h").alias("total"))
+    items = items.withColumn("fixed", literal >= MIN_LITERAL).filter("fixed or h = plain").drop("plain").distinct()
+    items = materialize(items, "benchmark-windows")
+    totals = items.groupBy("item_id").agg(F.count_distinct("item_i").alias("total"), F.count_distinct(
+        F.when(F.col("fixed"), F.col("item_i"))).alias("total_fixed"))
     hashes = broadcast_if_small(items.select("h").distinct())
-    suspects = materialize(template_windows(docs, "doc_id", values=False).join(hashes, "h", "left_semi")
+    suspects = materialize(word_windows(docs, "doc_id", values=False).join(hashes, "h", "left_semi")
                            .select("doc_id").distinct(), "suspect-documents")
     # Materialised, so that only these texts are brought to template form again.
     near = materialize(docs.select("doc_id", "text").join(broadcast_if_small(suspects), "doc_id", "left_semi"),
                        "suspect-texts")
-    found = template_windows(near, "doc_id", values=True).join(broadcast_if_small(items), "h")
+    found = word_windows(near, "doc_id", values=True).join(broadcast_if_small(items), "h")
     # Pairs of (item's value, document's value) at the placeholders of a window.
-    slots = F.filter(F.arrays_zip("item_words", "words"), lambda p: p["item_words"] < ABOVE_MARKS)
-    found = found.select("doc_id", "item_id", "h", slots.alias("slots"),
-                         (F.col("item_words") == F.col("words")).alias("same"))
-    windows = found.groupBy("doc_id", "item_id").agg(F.count_distinct("h").alias("n_windows"),
-                                                     F.max("same").alias("exact"))
-    values = (found.select("doc_id", "item_id", F.explode("slots").alias("slot"))
-              .groupBy("doc_id", "item_id", "slot.item_words").agg(F.count_distinct("slot.words").alias("n"))
-              .groupBy("doc_id", "item_id").agg((F.max("n") == 1).alias("consistent")))
-    return (windows.join(values, ["doc_id", "item_id"], "left").join(totals, "item_id")
-            .select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("total")).alias("share"),
-                    "exact", F.coalesce("consistent", F.lit(True)).alias("consistent"))
-            .filter(F.col("exact") | (F.col("consistent") & (F.col("share") >= MIN_SHARE))))
+    slots = F.transform(F.filter(F.arrays_zip("item_words", "words"), lambda p: p["item_words"] < ABOVE_MARKS),
+                        lambda p: F.struct(_bare(p["item_words"]).alias("item"), _bare(p["words"]).alias("doc")))
+    same = F.transform("item_words", _bare) == F.transform("words", _bare)
+    found = materialize(found.select("doc_id", "item_id", "item_i", "fixed", slots.alias("slots"), same.alias("same")).distinct(), "item-matches")
+
+    pair = ["doc_id", "item_id"]
+    equal = found.filter("same").groupBy(*pair).agg(F.count_distinct("item_i").alias("n_equal"))
+    varied = (found.filter("fixed").select(*pair, "item_i", F.explode_outer("slots").alias("slot"))
+              .groupBy(*pair)
+              .agg(F.count_distinct("item_i").alias("n"),
+                   (F.count_distinct("slot") == F.count_distinct("slot.item")).alias("consistent"))
+              .filter("consistent").select(*pair, F.col("n").alias("n_varied")))
+    part, part_varied = F.col("n_equal") / F.col("total"), F.col("n_varied") / F.col("total_fixed")
+    return (equal.join(varied, pair, "full").join(totals, "item_id")
+            .select(*pair, F.greatest("n_equal", "n_varied").alias("n_windows"),
+                    F.greatest(part, part_varied).alias("share"),
+                    F.coalesce(part > 0, F.lit(False)).alias("exact"),
+                    F.coalesce(part_varied >= MIN_SHARE, F.lit(False)).alias("consistent"))
+            .filter("exact or consistent"))
 
 
 def find_document_leaks(spark, source_dir: str) -> DataFrame:
