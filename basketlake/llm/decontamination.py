@@ -2,13 +2,13 @@
 
 Windows of eight lower-case words are hashed and joined, once as they are and once in template form,
 where numbers, names and units become typed placeholders. Where a match differs in its placeholders,
-their values must correspond: one value of the item always stands
+their values must correspond within one occurrence of the item: one value of the item always stands
 for the same value in the document, as when a question is reused with other numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.llm.joins import broadcast_if_small
@@ -17,6 +17,7 @@ from basketlake.session import materialize, table_path
 WINDOW = 8
 MIN_LITERAL = 5     # words that must not be placeholders in a window whose values may differ
 MIN_SHARE = 0.5     # share of an item's windows needed where placeholder values differ
+SHIFT = 2           # words that a replaced value may add or take away within an occurrence
 UNITS = "km|cm|mm|m|kg|mg|g|l|ml|s|ms|min|h|hours?|minutes?|seconds?|days?|miles?|feet|inches|dollars?|euros?|percent"
 # Marks put before numbers, names and units; they sort below every letter and digit.
 NUMBER, NAME, UNIT, ABOVE_MARKS = "\u0001", "\u0002", "\u0003", "\u0004"
@@ -63,8 +64,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and the benchmark item it contains.
 
     ``exact`` tells whether the document holds any of the item's windows word for word, in any case of
-    letters. Other pairs are reported if the
-    document holds ``MIN_SHARE`` of the windows with ``MIN_LITERAL`` fixed words and all its
+    letters. Other pairs are reported if one
+    occurrence holds ``MIN_SHARE`` of the windows with ``MIN_LITERAL`` fixed words and all its
     placeholder values correspond (``consistent``). ``n_windows`` and ``share`` are the larger of both
     counts and shares. Items of under eight words cannot be told from chance and match nothing;
     neither do null texts. Repeated rows count once.
@@ -88,15 +89,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slots = F.transform(F.filter(F.arrays_zip("item_words", "words"), lambda p: p["item_words"] < ABOVE_MARKS),
                         lambda p: F.struct(_bare(p["item_words"]).alias("item"), _bare(p["words"]).alias("doc")))
     same = F.transform("item_words", _bare) == F.transform("words", _bare)
-    found = materialize(found.select("doc_id", "item_id", "item_i", "fixed", slots.alias("slots"), same.alias("same")).distinct(), "item-matches")
+    found = materialize(found.select("doc_id", "item_id", "item_i", (F.col("i") - F.col("item_i")).alias("shift"),
+                                     "fixed", slots.alias("slots"), same.alias("same")).distinct(), "item-matches")
 
     pair = ["doc_id", "item_id"]
+    order = Window.partitionBy(*pair).orderBy("shift", "item_i")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     equal = found.filter("same").groupBy(*pair).agg(F.count_distinct("item_i").alias("n_equal"))
-    varied = (found.filter("fixed").select(*pair, "item_i", F.explode_outer("slots").alias("slot"))
-              .groupBy(*pair)
+    # Windows of one occurrence stand at nearly the same distance from their places in the item.
+    apart = F.when(F.col("shift") - F.lag("shift").over(order) <= SHIFT, 0).otherwise(1)
+    occurrence = found.withColumn("cut", apart).withColumn("occurrence", F.sum("cut").over(so_far))
+    varied = (occurrence.filter("fixed").select(*pair, "occurrence", "item_i", F.explode_outer("slots").alias("slot"))
+              .groupBy(*pair, "occurrence")
               .agg(F.count_distinct("item_i").alias("n"),
                    (F.count_distinct("slot") == F.count_distinct("slot.item")).alias("consistent"))
-              .filter("consistent").select(*pair, F.col("n").alias("n_varied")))
+              .filter("consistent").groupBy(*pair).agg(F.max("n").alias("n_varied")))
     part, part_varied = F.col("n_equal") / F.col("total"), F.col("n_varied") / F.col("total_fixed")
     return (equal.join(varied, pair, "full").join(totals, "item_id")
             .select(*pair, F.greatest("n_equal", "n_varied").alias("n_windows"),

@@ -14,3 +14,12 @@ def test_equal_words_match_in_any_case_and_with_many_numbers(spark):
     assert leaks(spark, item, item.lower(), item.upper(), item.title(), "Which river?") == {0, 1, 2}
     item = "Calculate 17 x 23 + 45 - 12 x 8 + 99 - 3"
     assert leaks(spark, item, f"Now: {item}", item.replace("17", "18").replace("45", "46").replace("8", "9")) == {0}
+
+
+def test_each_occurrence_has_its_own_values(spark):
+    item = "A farmer sells 40 apples at the market and keeps 25 apples for the long winter at home"
+    one, two = item.replace("40", "70").replace("25", "35"), item.replace("40", "90").replace("25", "15")
+    assert leaks(spark, item, f"{one}. {two}.", one) == {0, 1}
+    steps = "then walk 5 steps along the wall to the next door " \
+            "then walk 9 steps along the wall to the next door"
+    assert leaks(spark, steps, steps.replace("5", "6").replace("9", "7")) == {0}
