@@ -16,7 +16,8 @@ from basketlake.session import materialize, table_path
 
 WINDOW = 8
 MIN_LITERAL = 5     # words that must not be placeholders in a window whose values may differ
-MIN_SHARE = 0.5     # share of an item's windows needed where placeholder values differ
+MIN_SHARE = 0.5     # share of an item's windows needed
+LONG_RUN = 32       # equal words in a row that are enough by themselves, as in a part of a long item
 SHIFT = 2           # words that a replaced value may add or take away within an occurrence
 UNITS = "km|cm|mm|m|kg|mg|g|l|ml|s|ms|min|h|hours?|minutes?|seconds?|days?|miles?|feet|inches|dollars?|euros?|percent"
 # Marks put before numbers, names and units; they sort below every letter and digit.
@@ -63,8 +64,8 @@ def word_windows(rows: DataFrame, key: str, values: bool) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and the benchmark item it contains.
 
-    ``exact`` tells whether the document holds any of the item's windows word for word, in any case of
-    letters. Other pairs are reported if one
+    ``exact`` tells whether the document holds ``MIN_SHARE`` of the item's windows word for word, in
+    any case of letters, or ``LONG_RUN`` of its words in a row. Other pairs are reported if one
     occurrence holds ``MIN_SHARE`` of the windows with ``MIN_LITERAL`` fixed words and all its
     placeholder values correspond (``consistent``). ``n_windows`` and ``share`` are the larger of both
     counts and shares. Items of under eight words cannot be told from chance and match nothing;
@@ -95,6 +96,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pair = ["doc_id", "item_id"]
     order = Window.partitionBy(*pair).orderBy("shift", "item_i")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    joined = (F.col("shift") == F.lag("shift").over(order)) & (F.col("item_i") == F.lag("item_i").over(order) + 1)
+    runs = (found.filter("same").withColumn("cut", F.when(joined, 0).otherwise(1))
+            .withColumn("run", F.sum("cut").over(so_far)).groupBy(*pair, "run").count()
+            .groupBy(*pair).agg((F.max("count") + WINDOW - 1).alias("run")))
     equal = found.filter("same").groupBy(*pair).agg(F.count_distinct("item_i").alias("n_equal"))
     # Windows of one occurrence stand at nearly the same distance from their places in the item.
     apart = F.when(F.col("shift") - F.lag("shift").over(order) <= SHIFT, 0).otherwise(1)
@@ -105,10 +110,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                    (F.count_distinct("slot") == F.count_distinct("slot.item")).alias("consistent"))
               .filter("consistent").groupBy(*pair).agg(F.max("n").alias("n_varied")))
     part, part_varied = F.col("n_equal") / F.col("total"), F.col("n_varied") / F.col("total_fixed")
-    return (equal.join(varied, pair, "full").join(totals, "item_id")
+    return (equal.join(runs, pair).join(varied, pair, "full").join(totals, "item_id")
             .select(*pair, F.greatest("n_equal", "n_varied").alias("n_windows"),
                     F.greatest(part, part_varied).alias("share"),
-                    F.coalesce(part > 0, F.lit(False)).alias("exact"),
+                    F.coalesce((part >= MIN_SHARE) | (F.col("run") >= LONG_RUN), F.lit(False)).alias("exact"),
                     F.coalesce(part_varied >= MIN_SHARE, F.lit(False)).alias("consistent"))
             .filter("exact or consistent"))
 

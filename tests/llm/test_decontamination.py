@@ -23,3 +23,8 @@ def test_each_occurrence_has_its_own_values(spark):
     steps = "then walk 5 steps along the wall to the next door " \
             "then walk 9 steps along the wall to the next door"
     assert leaks(spark, steps, steps.replace("5", "6").replace("9", "7")) == {0}
+
+
+def test_a_stock_phrase_is_no_leak_but_a_long_part_is(spark):
+    words = [f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(200)]
+    assert leaks(spark, " ".join(words), " ".join(words[50:62]), " ".join(words[50:90]), " ".join(words[:120])) == {1, 2}
