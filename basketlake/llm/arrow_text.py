@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,26 @@ import pyarrow.compute as pc
 # Text handled at once inside a task. A batch is cut between rows, so one text longer than
 # this is handled alone and whole.
 SLICE_BYTES = 4 << 20
+KEPT_POWERS = 1 << 20   # powers a Python worker keeps for the next texts
+
+Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def lean(task: Task) -> Task:
+    """The same function for ``mapInArrow``, whose memory goes back to the system when it has ended.
+
+    Spark keeps a Python worker for later tasks. What it has freed but not returned would count against
+    the executor in every later stage, also in those that run no Python.
+    """
+    def run(batches):
+        try:
+            yield from task(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # only in glibc
+            if trim:
+                trim(0)
+    return run
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -79,12 +100,14 @@ class SpanHasher:
 
     @classmethod
     def _tables(cls, size: int):
-        if len(cls._powers[0]) < size:
-            room = 1 << (size - 1).bit_length()
-            cls._powers = tuple(
-                np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(room - 1, base, np.uint64))))
-                for base in (cls.BASE, pow(cls.BASE, -1, 1 << 64)))
-        return cls._powers
+        if len(cls._powers[0]) >= size:
+            return cls._powers
+        room = max(size, KEPT_POWERS)
+        powers = tuple(np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(room - 1, base, np.uint64))))
+                       for base in (cls.BASE, pow(cls.BASE, -1, 1 << 64)))
+        if room == KEPT_POWERS:
+            cls._powers = powers
+        return powers
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         raw = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]

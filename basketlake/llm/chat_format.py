@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.llm.arrow_text import ragged, slices, text_bytes
+from basketlake.llm.arrow_text import lean, ragged, slices, text_bytes
 from basketlake.session import table_path
 
 OPEN, ROLE_END, CLOSE = "<s>[ROLE]", "[/ROLE]", "</s>"
@@ -101,7 +101,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """
     return (turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), "turn", "role", "text")
             .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .select("conv_id", "role", "text").mapInArrow(_format_batches, FORMATTED))
+            .select("conv_id", "role", "text").mapInArrow(lean(_format_batches), FORMATTED))
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -146,7 +146,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     text of all turns, ``loss_sha256`` the text under the loss mask. The parts of a conversation
     follow each other in one partition, so the checksums are built up part by part.
     """
-    return format_conversations(turns).mapInArrow(_digest_batches, DIGESTS)
+    return format_conversations(turns).mapInArrow(lean(_digest_batches), DIGESTS)
 
 
 def format_conversation_table(spark, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlake.llm.arrow_text import lean
 from basketlake.session import materialize
 
 
@@ -42,8 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are linked to its smallest neighbour, in turns over larger and over smaller neighbours, until
     only stars are left. Each turn is a grouped minimum and a join, written to the shared folder.
     """
-    edges = materialize(edges.select("a", "b").filter("a != b").mapInArrow(_forest, "a bigint, b bigint").distinct(),
-                        "edges")
+    edges = materialize(edges.select("a", "b").filter("a != b")
+                        .mapInArrow(lean(_forest), "a bigint, b bigint").distinct(), "edges")
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))

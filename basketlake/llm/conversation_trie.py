@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlake.llm.arrow_text import ragged
+from basketlake.llm.arrow_text import lean, ragged
 from basketlake.llm.joins import broadcast_if_small
 from basketlake.session import materialize
 
@@ -269,7 +269,7 @@ def _chunks(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     sorted_ = (whole.select("conv_id", F.col("lines.digest").alias("path"), F.col("lines.words").alias("words"))
                .repartitionByRange(int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path", "conv_id")
                .sortWithinPartitions("path", "conv_id"))
-    chunks = materialize(sorted_.mapInArrow(_pack_chunks(CHUNK_TURNS), CHUNKS), "trie-chunks")
+    chunks = materialize(sorted_.mapInArrow(lean(_pack_chunks(CHUNK_TURNS)), CHUNKS), "trie-chunks")
     # One small row per chunk.
     order = Window.orderBy("part", "number")
     edges = chunks.select("part", "number", F.lag("last_path").over(order).alias("before_path"),
@@ -294,10 +294,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     spark = turns.sparkSession
     columns = ["conv_id", "depth", "parent_conv_id", *COUNTS, "ends_sha256"]
-    nodes = materialize(_chunks(turns, conversations).mapInArrow(_find_nodes, NODES), "trie-nodes")
+    nodes = materialize(_chunks(turns, conversations).mapInArrow(lean(_find_nodes), NODES), "trie-nodes")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     merged = materialize(nodes.filter("ends_sha256 is null").repartition(parts, "node")
-                         .sortWithinPartitions("node", "part", "number").mapInArrow(_merge_nodes, MERGED), "trie-open")
+                         .sortWithinPartitions("node", "part", "number")
+                         .mapInArrow(lean(_merge_nodes), MERGED), "trie-open")
     names = broadcast_if_small(merged.select(F.col("node").alias("parent"), F.col("conv_id").alias("_name")))
     closed = nodes.filter("ends_sha256 is not null")
     below = (closed.filter("parent is not null").drop("parent_conv_id")

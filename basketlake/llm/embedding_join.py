@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.components import connected_components, union_find
+from basketlake.llm.arrow_text import lean
 from basketlake.session import materialize, table_path
 
 COSINE = 0.95
@@ -221,9 +222,9 @@ def join_near_embeddings(table: DataFrame, cosine: float = COSINE) -> DataFrame:
     tiles = -(-classes.count() // TILE) or 1
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = materialize(
-        classes.select("rep", "copies", "embedding").mapInArrow(_visit_cells(2 - 2 * cosine, tiles), VISITS)
+        classes.select("rep", "copies", "embedding").mapInArrow(lean(_visit_cells(2 - 2 * cosine, tiles)), VISITS)
         .repartition(parts, "job").sortWithinPartitions("job", F.desc("home"))
-        .mapInArrow(_compare_cells(cosine), "a bigint, b bigint, links bigint"), "vector-links")
+        .mapInArrow(lean(_compare_cells(cosine)), "a bigint, b bigint, links bigint"), "vector-links")
     links = found.filter("links > 0").groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
     components = connected_components(found.filter("a != b")).withColumnsRenamed({"node": "rep"})
     named = (classes.select("k1", "k2", "rep", "copies").join(links, "rep", "left").join(components, "rep", "left")

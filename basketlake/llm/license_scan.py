@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from basketlake.llm.arrow_text import slices, text_bytes, word_spans
+from basketlake.llm.arrow_text import lean, slices, text_bytes, word_spans
 from basketlake.session import table_path
 
 # Short phrases that name a license, with the label of each.
@@ -173,7 +173,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     def scan(batches):
         yield from LicenseScanner(phrases, templates)(batches)
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(scan, SCHEMA)
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(lean(scan), SCHEMA)
 
 
 def scan_document_licenses(spark, source_dir: str) -> DataFrame:

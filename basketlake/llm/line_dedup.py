@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.llm.arrow_text import SpanHasher, mixed, slices
+from basketlake.llm.arrow_text import SpanHasher, lean, mixed, slices
 from basketlake.llm.components import connected_components
 from basketlake.llm.joins import broadcast_if_small
 from basketlake.llm.packed import PACKED, pack, unpack
@@ -280,7 +280,7 @@ def settled_lines(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     buckets = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     settled = materialize(rest.join(groups.withColumnRenamed("node", "late"), "late", "left")
                           .repartition(buckets, F.coalesce("component", "late")).select("late", "early")
-                          .mapInArrow(_settle, "line_id bigint, goes boolean"), "lines-settled")
+                          .mapInArrow(lean(_settle), "line_id bigint, goes boolean"), "lines-settled")
     gone = gone.unionByName(settled.filter("goes").select("line_id"))
     return gone, rest.select(F.col("late").alias("line_id")).distinct().join(settled, "line_id", "left_anti")
 
@@ -291,8 +291,8 @@ def near_earlier_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
     ``first`` holds the first place (``doc_id``, ``at``) of every line.
     """
     buckets = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = materialize(lines.mapInArrow(_deal_segments(buckets), PACKED).repartitionById(buckets, "bucket")
-                      .mapInArrow(_meetings, "key bigint, line_id bigint, filed boolean"), "line-meetings")
+    met = materialize(lines.mapInArrow(lean(_deal_segments(buckets)), PACKED).repartitionById(buckets, "bucket")
+                      .mapInArrow(lean(_meetings), "key bigint, line_id bigint, filed boolean"), "line-meetings")
     wanted = broadcast_if_small(materialize(met.select("line_id").distinct(), "met-lines"))
     places = first.selectExpr("line_id", f"coalesce(first.doc_id, {-1 << 63}) as doc", "cast(first.at as bigint) as at")
     texts = materialize(lines.join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]).join(places, "line_id"),
@@ -307,7 +307,7 @@ def near_earlier_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
                     case when t = tile then 2 when t > tile then 0 else 1 end as side))""")))
                 .select("x.job", "x.side", "line_id", "filed"))
         links = materialize(jobs.join(texts, "line_id").repartition(buckets, "job").sortWithinPartitions("job")
-                            .mapInArrow(_compare, "late bigint, early bigint").distinct(), "line-links")
+                            .mapInArrow(lean(_compare), "late bigint, early bigint").distinct(), "line-links")
         more, undecided = settled_lines(links)
         gone = more if gone is None else gone.unionByName(more)
         undecided = materialize(undecided, "lines-undecided")

@@ -41,7 +41,7 @@ def text_statistics(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
 
     ``n_repeat_words`` counts the words that stand in any run of three words found at least twice in
     the text. Each run is hashed and packed with its position into one number, so that sorting the
-    numbers puts equal runs side by side.
+    numbers puts equal runs side by side; the words of neighbours with equal hashes are compared.
     """
     words = F.filter(F.split(F.coalesce("text", F.lit("")), f"{SPACE}+"), lambda w: w != "")
     base = docs.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("text"), words.alias("w"))
@@ -52,14 +52,16 @@ def text_statistics(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
         F.expr("cast(char_length(array_join(w, '')) as bigint)").alias("word_chars"),
         F.expr(f"cast(char_length(regexp_replace(text, '{SYMBOLS}', '')) as bigint)").alias("n_symbols"),
         F.expr(r"cast(char_length(regexp_replace(text, '[^\\p{Lu}]+', '')) as bigint)").alias("n_upper"),
-        lines.alias("lines"),
+        lines.alias("lines"), "w",
         F.expr("""case when n_words > 3 then sort_array(transform(sequence(0, cast(n_words as int) - 3), i ->
                   shiftleft(xxhash64(w[i], w[i + 1], w[i + 2]), length(bin(n_words))) | i)) end""").alias("runs"),
         F.expr("length(bin(n_words))").alias("bits"))
-    repeated = F.expr("""transform(filter(runs, (x, i) ->
-        (i > 0 and shiftright(x, bits) = shiftright(runs[greatest(i - 1, 0)], bits)) or
-        (i < size(runs) - 1 and shiftright(x, bits) = shiftright(runs[least(i + 1, size(runs) - 1)], bits))),
-        x -> x & (shiftleft(1L, bits) - 1))""")
+    counted = counted.withColumn("mask", F.expr("shiftleft(1L, bits) - 1"))
+    same = """(shiftright(x, bits) = shiftright({other}, bits) and w[x & mask] = w[{other} & mask]
+               and w[(x & mask) + 1] = w[({other} & mask) + 1] and w[(x & mask) + 2] = w[({other} & mask) + 2])"""
+    repeated = F.expr(f"""transform(filter(runs, (x, i) ->
+        (i > 0 and {same.format(other="runs[greatest(i - 1, 0)]")}) or
+        (i < size(runs) - 1 and {same.format(other="runs[least(i + 1, size(runs) - 1)]")})), x -> x & mask)""")
     return (counted.withColumn("at", repeated).select(
         "doc_id", *keep, "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.llm.arrow_text import slices
+from basketlake.llm.arrow_text import lean, slices
 from basketlake.llm.piece_model import PieceModel, UnitEncoder, decode_ids, encode_texts
 from basketlake.session import table_path
 
@@ -53,7 +53,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     kept = docs.drop("ids", "n_ids", "restored")
     schema = kept.select("*", F.lit(None).cast("array<int>").alias("ids"),
                          F.lit(None).cast("boolean").alias("restored")).schema
-    return kept.mapInArrow(run, schema).withColumn("n_ids", F.when(F.col("ids").isNotNull(), F.size("ids")))
+    return kept.mapInArrow(lean(run), schema).withColumn("n_ids", F.when(F.col("ids").isNotNull(), F.size("ids")))
 
 
 def decode(encoded: DataFrame, model_file: str, text: str = "decoded") -> DataFrame:
@@ -71,7 +71,7 @@ def decode(encoded: DataFrame, model_file: str, text: str = "decoded") -> DataFr
                 yield pa.RecordBatch.from_arrays([*piece.columns, texts], [*piece.schema.names, text])
 
     kept = encoded.drop(text)
-    return kept.mapInArrow(run, kept.select("*", F.lit(None).cast("string").alias(text)).schema)
+    return kept.mapInArrow(lean(run), kept.select("*", F.lit(None).cast("string").alias(text)).schema)
 
 
 def encode_documents(spark, source_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.llm.arrow_text import SpanHasher, mixed, ragged, slices, text_bytes, word_spans
+from basketlake.llm.arrow_text import SpanHasher, lean, mixed, ragged, slices, text_bytes, word_spans
 from basketlake.llm.components import connected_components, union_find
 from basketlake.llm.packed import PACKED, pack, unpack
 from basketlake.session import materialize, table_path
@@ -216,16 +216,16 @@ def _jobs(open_sets: DataFrame, blocks: DataFrame, buckets: int) -> DataFrame:
 def link_sets(docs: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every shingle set that links to a different one."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select("text").mapInArrow(_deal_values(buckets), PACKED).repartitionById(buckets, "bucket")
-    by_set = dealt.mapInArrow(_shared_values(buckets), PACKED).repartitionById(buckets, "bucket")
+    dealt = docs.select("text").mapInArrow(lean(_deal_values(buckets)), PACKED).repartitionById(buckets, "bucket")
+    by_set = dealt.mapInArrow(lean(_shared_values(buckets)), PACKED).repartitionById(buckets, "bucket")
     open_sets = materialize(by_set.mapInArrow(
-        _open_sets, "set_id bigint, size bigint, short bigint, shared array<bigint>"), "open-sets")
+        lean(_open_sets), "set_id bigint, size bigint, short bigint, shared array<bigint>"), "open-sets")
     lists = open_sets.select("set_id", F.explode(F.expr("slice(shared, 1, cast(short as int))")).alias("value"))
     heads = lists.groupBy("value").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
     meetings = lists.join(heads, "value").select(F.col("set_id").alias("a"), "b")
     blocks = connected_components(meetings)
     jobs = _jobs(open_sets, blocks, buckets)
-    return connected_components(jobs.repartition(buckets, "job").mapInArrow(_search_jobs, "a bigint, b bigint"))
+    return connected_components(jobs.repartition(buckets, "job").mapInArrow(lean(_search_jobs), "a bigint, b bigint"))
 
 
 def join_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -237,7 +237,8 @@ def join_near_duplicates(docs: DataFrame) -> DataFrame:
     apart by 64-bit hashes. Repeated rows give repeated results; other columns are ignored.
     """
     docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
-    sets = materialize(docs.mapInArrow(_set_rows, "doc_id bigint, n_shingles bigint, set_id bigint"), "shingle-sets")
+    sets = materialize(docs.mapInArrow(lean(_set_rows), "doc_id bigint, n_shingles bigint, set_id bigint"),
+                       "shingle-sets")
     links = link_sets(docs).withColumnsRenamed({"node": "set_id"})
     classes = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     classes = materialize(classes.join(links, "set_id", "left")

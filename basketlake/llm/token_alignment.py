@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.llm.arrow_text import ragged, slices, text_bytes
+from basketlake.llm.arrow_text import lean, ragged, slices, text_bytes
 from basketlake.session import materialize, table_path
 
 BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -176,7 +176,7 @@ def _group_text(ids_a, ids_b, ends_a, ends_b, cuts) -> tuple[np.ndarray, np.ndar
     return text, np.concatenate(([0], stops[last[side[last] % 2 == 1]]))
 
 
-def align_texts(texts: pa.Array, a_tokenizer: ByteTokenizer, b_tokenizer: PieceTokenizer) -> dict[str, np.ndarray | list]:
+def align_texts(texts: pa.Array, a_tokenizer: ByteTokenizer, b_tokenizer: PieceTokenizer) -> dict:
     """Counts per text, the digest of its groups, and its distinct linked pairs with their numbers of links.
 
     A pair is one number, the A id times B's vocabulary size plus the B id.
@@ -188,7 +188,8 @@ def align_texts(texts: pa.Array, a_tokenizer: ByteTokenizer, b_tokenizer: PieceT
     lists_a, good_a = _encode(a_tokenizer, plain, " ", data, bounds)
     lists_b, good_b = _encode(b_tokenizer, plain, "", data, bounds)
     good = good_a & good_b
-    (ids_a, of_a), (ids_b, of_b) = (_flat([x if g else NO_TOKENS for x, g in zip(lists, good)]) for lists in (lists_a, lists_b))
+    (ids_a, of_a), (ids_b, of_b) = (_flat([x if g else NO_TOKENS for x, g in zip(lists, good)])
+                                    for lists in (lists_a, lists_b))
     ends_a, ends_b = np.cumsum(a_tokenizer.tokens.lengths[ids_a]), np.cumsum(b_tokenizer.tokens.lengths[ids_b])
     text_ends = np.concatenate(([0], ends_a))[of_a]
     a, b, cuts = merge_lockstep(ends_a, ends_b, int(text_ends[-1]))
@@ -221,8 +222,8 @@ def _align_slices(byte_model: str, piece_model: str):
                    "distinct_pairs": distinct, "holders": holders}
             kinds = {"slice": pa.int64(), "groups_sha256": pa.list_(pa.string()), "n_pairs": pa.list_(pa.int32()),
                      "pairs": pa.binary(), "times": pa.binary(), "holders": pa.list_(pa.int32())}
-            yield pa.RecordBatch.from_arrays([pa.array([v], kinds.get(k, pa.list_(pa.int64()))) for k, v in row.items()],
-                                             list(row))
+            columns = [pa.array([v], kinds.get(k, pa.list_(pa.int64()))) for k, v in row.items()]
+            yield pa.RecordBatch.from_arrays(columns, list(row))
     return run
 
 
@@ -239,7 +240,8 @@ def _sum_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names = known.field("pair").to_numpy()
                 order = np.argsort(names)
                 at = order[np.searchsorted(names[order], pairs)]
-                count, best = known.field("count").to_numpy()[at], known.field("best").to_numpy(zero_copy_only=False)[at]
+                count = known.field("count").to_numpy()[at]
+                best = known.field("best").to_numpy(zero_copy_only=False)[at]
             owner = np.repeat(np.arange(len(sizes)), sizes)
             sums = [np.zeros(len(sizes), np.int64) for _ in range(2)]
             np.add.at(sums[0], owner, times * best)
@@ -263,7 +265,7 @@ def align(docs: DataFrame, byte_model: str, piece_model: str) -> DataFrame:
     """
     b_size = len(tokenizers(byte_model, piece_model)[1].tokens.lengths)
     aligned = materialize(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-                          .mapInArrow(_align_slices(byte_model, piece_model), ALIGNED), "alignment")
+                          .mapInArrow(lean(_align_slices(byte_model, piece_model)), ALIGNED), "alignment")
     held = aligned.select("slice", F.explode(F.arrays_zip("distinct_pairs", "holders")).alias("x"))
     counts = (held.groupBy(F.col("x.distinct_pairs").alias("pair")).agg(F.sum("x.holders").alias("count"))
               .withColumn("a", F.expr(f"pair div {b_size}")))
@@ -273,8 +275,8 @@ def align(docs: DataFrame, byte_model: str, piece_model: str) -> DataFrame:
     counted = (held.select("slice", F.col("x.distinct_pairs").alias("pair")).join(ranked, "pair")
                .groupBy("slice").agg(F.collect_list(F.struct("pair", "count", "best")).alias("counted")))
     return (aligned.drop("distinct_pairs", "holders").join(counted, "slice", "left")
-            .withColumn("counted", F.coalesce("counted", F.array().cast("array<struct<pair:bigint,count:bigint,best:boolean>>")))
-            .mapInArrow(_sum_counts, RESULT))
+            .withColumn("counted", F.coalesce("counted", F.array().cast(counted.schema["counted"].dataType)))
+            .mapInArrow(lean(_sum_counts), RESULT))
 
 
 def align_documents(spark, source_dir: str) -> DataFrame:

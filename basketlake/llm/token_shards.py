@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.llm.arrow_text import mixed, slices
+from basketlake.llm.arrow_text import lean, mixed, slices
 from basketlake.llm.piece_model import UnitEncoder, encode_texts
 from basketlake.llm.sentence_pieces import default_model, piece_model
 from basketlake.session import new_work_dir, table_path
@@ -71,7 +71,7 @@ def with_slots(docs: DataFrame, key: str = KEY) -> tuple[DataFrame, int]:
             yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("text")], ["slot", "text"])
 
     marked = docs.select(F.monotonically_increasing_id().alias("mark"), "text")
-    return marked.mapInArrow(number, "slot bigint, text string"), size
+    return marked.mapInArrow(lean(number), "slot bigint, text string"), size
 
 
 def _open(path: str):
@@ -152,7 +152,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, model_file: str | No
                         ("last_slot", pa.int64()), ("n_documents", pa.int64()), ("n_tokens", pa.int64()),
                         ("n_rows", pa.int64()), ("stride", pa.int32()), ("sha256", pa.string())])
     shard = F.expr(f"cast(slot * {shards} div {max(size, 1)} as int)")
-    return (slotted.repartitionById(shards, shard).sortWithinPartitions("slot").mapInArrow(write, MANIFEST))
+    return (slotted.repartitionById(shards, shard).sortWithinPartitions("slot").mapInArrow(lean(write), MANIFEST))
 
 
 def write_document_shards(spark, source_dir: str) -> DataFrame:

@@ -186,3 +186,9 @@ def test_urls(spark):
                    3: ("", "", None, "allow"), 4: ("", "", None, "allow"), 5: ("net", "", None, "allow"),
                    6: ("a.net", "", None, "allow")}
     assert url_filter.judge_urls(table.limit(0)).count() == 0
+
+
+def test_long_text_of_different_words_holds_no_repeats(spark):
+    text = "concat_ws(' ', transform(sequence(1, 300000), x -> cast(x as string)), 'again', 1, 2, 3) text"
+    row = quality_rules.text_statistics(spark.range(1).selectExpr("id doc_id", text)).first()
+    assert (row.n_words, row.n_repeat_words) == (300_004, 6)
