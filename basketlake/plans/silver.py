@@ -25,6 +25,7 @@ from basketlake.functions.text import normalize_label, normalize_product_name
 from basketlake.operators.dedup import dedup_by_composite_key, keep_first, newest_then_rest
 from basketlake.operators.filters import all_present, null_key_rejects, valid_line, valid_order_time
 from basketlake.sources.lake import lake_path, new_run_id, overwrite_table, write_quarantine
+from basketlake.sources.versions import Versions
 
 
 def run_stamp(run_ts: dt.datetime | None) -> Column:
@@ -217,6 +218,24 @@ def merge_orders(state: DataFrame, extract: DataFrame, run_ts: dt.datetime | Non
             .select("order_id", "winner.*").filter(valid_order_time()))
 
 
+def publish_merged_orders(versions: Versions, extract: DataFrame, quarantine_path: str, run_id: str,
+                          run_ts: dt.datetime | None = None) -> DataFrame:
+    """Merge an extract into the current version of silver orders and publish the result as one step.
+
+    Rows updated, inserted and removed appear together. Null-key rows go to quarantine under ``run_id``.
+    Without a current version the extract starts the table.
+    """
+    spark = extract.sparkSession
+    write_quarantine(null_key_rejects(extract, ["order_id", "user_id"]), quarantine_path,
+                     "null_mandatory_key in orders", run_id, run_stamp(run_ts))
+    current, path = versions.current(), versions.new_path()
+    merged = (merge_orders(spark.read.parquet(current), extract, run_ts) if current
+              else initial_order_state(extract, run_ts))
+    merged.write.parquet(path)
+    versions.publish(path, run_id)
+    return spark.read.parquet(path)
+
+
 def initial_order_state(bronze: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Silver orders that also keep the run_date of each order's chosen row."""
     chosen = chosen_orders(bronze)

@@ -11,7 +11,9 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketlake.functions.dates import utc_date
 from basketlake.operators import clickstream as clicks
 from basketlake.operators import features as feat
 from basketlake.plans import silver
@@ -24,15 +26,26 @@ RUN_TS = dt.datetime(2026, 3, 24, tzinfo=dt.timezone.utc)
 
 
 class LakeTables:
-    """Raw source tables in ``source_dir`` and the cleaned layers built from them."""
+    """Raw source tables in ``source_dir`` and the cleaned layers built from them.
 
-    def __init__(self, spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = RUN_TS):
+    With ``until``, they hold what was known at the end of that UTC day: rows of extracts up to it and
+    click deliveries that had arrived.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = RUN_TS,
+                 until: dt.date | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.run_ts = run_ts
+        self.until = until
 
     def raw(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        table = read_source(self.spark, self.source_dir, name)
+        if self.until is None:
+            return table
+        if "run_date" in table.columns:
+            return table.filter(F.col("run_date") <= F.lit(self.until))
+        return table.filter(utc_date(F.col("arrival_ts")) <= F.lit(self.until))
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -120,7 +133,14 @@ class LakeTables:
     def gold_reorder_last_prior(self) -> DataFrame:
         """Candidates of shoppers with a train order, labelled by their last prior order and
         built only from earlier orders (training data that never sees the train orders)."""
-        users = feat.order_time_features(self.silver_orders).select("user_id")
+        return self._last_prior_rows(feat.order_time_features(self.silver_orders).select("user_id"))
+
+    @cached_property
+    def gold_every_last_prior(self) -> DataFrame:
+        """The same for every shopper with prior orders, whether or not a later order is known."""
+        return self._last_prior_rows(feat.prior_orders(self.silver_orders).select("user_id"))
+
+    def _last_prior_rows(self, users: DataFrame) -> DataFrame:
         targets = feat.last_prior_targets(self.stored_purchases, users)
         history = feat.before_targets(self.stored_purchases, targets)
         orders = feat.before_targets(feat.prior_orders(self.silver_orders), targets)

@@ -5,6 +5,7 @@ import json
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketlake.contracts import CLICK_EVENTS
@@ -128,3 +129,37 @@ def test_ingest_lands_each_delivery_once(spark):
     streams.ingest_clickstream(spark, landing, f"{root}/bronze", f"{root}/ckpt", 1)
     landed = streams.read_landed(spark, f"{root}/bronze")
     assert sorted(r.seq_no for r in landed.collect()) == list(range(1, 42))
+
+
+@pytest.mark.parametrize("stop", ["none", "before events", "after events"])
+def test_silver_stream_equals_batch_wherever_it_stops(spark, monkeypatch, tmp_path, stop):
+    rng = random.Random(7)
+    payloads = [ev(eid=f"e{i}", ts=(T0 + dt.timedelta(hours=rng.randint(-40, 40))).strftime("%Y-%m-%dT%H:%M:%S.000Z"))
+                for i in range(60)]
+    payloads = payloads[:40] + ["{broken", ev(eid="e41", etype="")] + payloads[30:] + payloads[:9] + ["{broken"]
+    df = deliveries(spark, payloads)
+    landing, lake, ckpt = (str(tmp_path / name) for name in ("landing", "lake", "checkpoint"))
+    df.filter("seq_no <= 40").write.parquet(landing)
+    streams.run_silver_clickstream(spark, landing, lake, ckpt)
+    df.filter("seq_no > 40").write.mode("append").parquet(landing)
+    if stop != "none":
+        write = streams._replace_batch
+
+        def interrupted(rows, path, partition_by):
+            if "year" in partition_by and stop == "before events":
+                raise RuntimeError("stopped")
+            write(rows, path, partition_by)
+            if "year" in partition_by:
+                raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(streams, "_replace_batch", interrupted)
+            with pytest.raises(Exception):
+                streams.run_silver_clickstream(spark, landing, lake, ckpt)
+    for _ in range(2):   # restarting without new input changes nothing
+        streams.run_silver_clickstream(spark, landing, lake, ckpt)
+        parsed = clicks.parse_click_events(df)
+        assert sorted(map(tuple, streams.read_silver_clickstream(spark, lake).collect())) == \
+            sorted(tuple(r[c] for c in clicks.DATED_SCHEMA.names) for r in clicks.valid_events(parsed).collect())
+        assert sorted(r.seq_no for r in streams.read_rejected_deliveries(spark, lake).collect()) == \
+            sorted(r.seq_no for r in clicks.rejected_deliveries(parsed).collect())

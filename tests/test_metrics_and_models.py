@@ -159,3 +159,17 @@ def test_hybrid_scaling_and_cold_users(spark):
     assert got[(1, 12)] == (2, 0.3, "hybrid")
     assert (1, 11) not in got
     assert got == {(1, 10): (1, 0.7, "hybrid"), (1, 12): (2, 0.3, "hybrid"), (2, 12): (1, 1.0, "content")}
+
+
+def test_last_order_is_held_out_and_new_shoppers_are_judged_by_earlier_orders(spark):
+    orders = [(u, 10 * u + n, n, "prior") for u, count in ((1, 6), (2, 5), (3, 1)) for n in range(1, count + 1)]
+    orders.append((1, 9, 6, "prior"))   # as many orders before as the held-out one, but a lower id
+    table = spark.createDataFrame(orders, "user_id bigint, order_id bigint, order_number int, eval_set string")
+    history = table.withColumn("product_id", F.col("order_id") + 100)
+    earlier, truth, before = rec.holdout_last_order(history, table)
+    assert sorted(map(tuple, truth.collect())) == [(1, 116), (2, 125), (3, 131)]
+    assert {r.user_id: r["count"] for r in before.groupBy("user_id").count().collect()} == {1: 6, 2: 4}
+    assert earlier.count() == 10
+    best = rec.content_recommend(spark.createDataFrame([(1, 5, 0.3), (1, 4, 0.3), (1, 9, 0.8)],
+                                                       "user_id bigint, product_id bigint, score double"), 2)
+    assert sorted((r["rank"], r.product_id) for r in best.collect()) == [(1, 9), (2, 4)]
