@@ -15,10 +15,12 @@ from basketlake.llm.joins import broadcast_if_small
 from basketlake.session import materialize, table_path
 
 WINDOW = 8
+SHORTEST = 4        # words of an item that is matched whole, being too short for a window
 MIN_LITERAL = 5     # words that must not be placeholders in a window whose values may differ
 MIN_SHARE = 0.5     # share of an item's windows needed
 LONG_RUN = 32       # equal words in a row that are enough by themselves, as in a part of a long item
 SHIFT = 2           # words that a replaced value may add or take away within an occurrence
+NO_ID = -(1 << 63)  # stands for a missing document id in joins
 UNITS = "km|cm|mm|m|kg|mg|g|l|ml|s|ms|min|h|hours?|minutes?|seconds?|days?|miles?|feet|inches|dollars?|euros?|percent"
 # Marks put before numbers, names and units; they sort below every letter and digit.
 NUMBER, NAME, UNIT, ABOVE_MARKS = "\u0001", "\u0002", "\u0003", "\u0004"
@@ -61,6 +63,21 @@ def word_windows(rows: DataFrame, key: str, values: bool) -> DataFrame:
     return hashed.select(key, both, *(["i", "words", "plain"] if values else []))
 
 
+def short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents that hold an item of ``SHORTEST`` to ``WINDOW`` - 1 words, all of them in a row."""
+    words = F.transform(template_words(), lambda w: F.xxhash64(_bare(w))).alias("w")
+    items = benchmark.select("item_id", words).filter(F.size("w").between(SHORTEST, WINDOW - 1)).distinct()
+    items = materialize(items, "short-items")
+    lengths = [r[0] for r in items.select(F.size("w")).distinct().collect()]    # a few numbers at most
+    runs = [F.expr(f"if(size(w) >= {n}, transform(sequence(0, size(w) - {n}), i -> slice(w, i + 1, {n})), array())")
+            for n in lengths]
+    found = docs.select("doc_id", words) if runs else docs.limit(0).select("doc_id", words)
+    found = found.select("doc_id", F.explode(F.flatten(F.array(*runs)) if runs else F.array("w")).alias("w"))
+    return (found.join(broadcast_if_small(items), "w").select("doc_id", "item_id").distinct()
+            .select("*", F.lit(1).cast("bigint").alias("n_windows"), F.lit(1.0).alias("share"),
+                    F.lit(True).alias("exact"), F.lit(False).alias("consistent")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and the benchmark item it contains.
 
@@ -68,11 +85,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     any case of letters, or ``LONG_RUN`` of its words in a row. Other pairs are reported if one
     occurrence holds ``MIN_SHARE`` of the windows with ``MIN_LITERAL`` fixed words and all its
     placeholder values correspond (``consistent``). ``n_windows`` and ``share`` are the larger of both
-    counts and shares. Items of under eight words cannot be told from chance and match nothing;
-    neither do null texts. Repeated rows count once.
+    counts and shares. Items of under ``WINDOW`` words must stand in the document whole, and those of
+    under ``SHORTEST`` cannot be told from chance and match nothing; neither do null texts. Repeated rows
+    count once. Documents without an id count as one document.
 
     Documents are searched by hash alone first; words are only compared for those with a match.
     """
+    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     items = word_windows(benchmark, "item_id", values=True).withColumnsRenamed({"i": "item_i", "words": "item_words"})
     literal = F.size(F.filter("item_words", lambda w: w >= ABOVE_MARKS))
     items = items.withColumn("fixed", literal >= MIN_LITERAL).filter("fixed or h = plain").drop("plain").distinct()
@@ -110,12 +129,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                    (F.count_distinct("slot") == F.count_distinct("slot.item")).alias("consistent"))
               .filter("consistent").groupBy(*pair).agg(F.max("n").alias("n_varied")))
     part, part_varied = F.col("n_equal") / F.col("total"), F.col("n_varied") / F.col("total_fixed")
-    return (equal.join(runs, pair).join(varied, pair, "full").join(totals, "item_id")
+    long = (equal.join(runs, pair).join(varied, pair, "full").join(totals, "item_id")
             .select(*pair, F.greatest("n_equal", "n_varied").alias("n_windows"),
                     F.greatest(part, part_varied).alias("share"),
                     F.coalesce((part >= MIN_SHARE) | (F.col("run") >= LONG_RUN), F.lit(False)).alias("exact"),
                     F.coalesce(part_varied >= MIN_SHARE, F.lit(False)).alias("consistent"))
             .filter("exact or consistent"))
+    return long.unionByName(short_leaks(docs, benchmark)).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def find_document_leaks(spark, source_dir: str) -> DataFrame:

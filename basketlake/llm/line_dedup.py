@@ -345,22 +345,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that occur earlier in the corpus, exactly or within ``EDITS`` edits.
 
-    A line goes if it equals an earlier one or is within ``EDITS`` edits of an earlier one that stays. Lines under
-    ``MIN_CHARS`` characters are removed only if equal to an earlier one, and blank lines stay. ``n_lines`` and ``n_dropped`` count a document's lines and those
-    removed; an existing ``n_chars`` is brought up to date. A null text stays null and an empty one empty.
+    A line goes if it equals an earlier one or is within ``EDITS`` edits of an earlier one that stays.
+    Lines under ``MIN_CHARS`` characters are removed only if equal to an earlier one, and blank lines
+    stay. ``n_lines`` and ``n_dropped`` count a document's lines and those removed; an existing
+    ``n_chars`` is brought up to date. A null text stays null and an empty one empty.
     Exactly repeated rows count as one document and are cleaned alike.
     """
     docs = docs.drop("n_lines", "n_dropped")
     repeated = materialize(repeated_lines(docs), "repeated-lines").withColumnsRenamed(
-        {"doc_id": "_doc_id", "text_id": "_text_id"})
+        {"doc_id": "_doc_id", "text_id": "_text_id", "dropped": "_dropped"})
     joined = docs.join(repeated, docs.doc_id.eqNullSafe(F.col("_doc_id"))
                        & (F.xxhash64("text") == F.col("_text_id")), "left")
     joined = joined.withColumn("_lines", F.split("text", "\n"))
-    left = F.expr("transform(array_except(sequence(0, size(_lines) - 1), dropped), i -> _lines[i])")
-    cleaned = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    left = F.expr("transform(array_except(sequence(0, size(_lines) - 1), _dropped), i -> _lines[i])")
+    cleaned = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     out = joined.select(*[cleaned.alias(c) if c == "text" else F.col(c) for c in docs.columns],
                         F.when(F.col("text").isNotNull(), F.size("_lines")).alias("n_lines"),
-                        F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"))
+                        F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
     return out.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else out
 
 

@@ -21,7 +21,7 @@ from basketlake.session import materialize, table_path
 FIT_ROWS = 50_000
 FEATURES = ["symbols", "upper", "repeats", "word_chars", "log_words"]
 KEEP_ABOVE = 0.5
-MIN_SITE_WEIGHT = 1.0
+MIN_WEIGHT, MAX_WEIGHT = 1.0, 1e6   # bounds of the weight, in documents, of the level above a site
 
 
 def text_evidence(docs: DataFrame, host: str, path: str) -> DataFrame:
@@ -56,43 +56,49 @@ def fit_text_classifier(features: DataFrame, labels: DataFrame):
     return LogisticRegression(maxIter=50, regParam=1e-3).fit(vectors)
 
 
-def _spread(groups: DataFrame, prior: Column) -> float:
+def prior_weight(groups: DataFrame, level: Column) -> float:
     """Documents' worth of weight that the level above gets, from how much groups differ.
 
-    Method of moments for a beta prior: with between-group variance v around mean m, the prior
-    weighs m(1-m)/v - 1 documents. Only sums over groups reach the driver.
+    ``groups`` hold the number ``n``, sum ``good`` and sum of squares ``squares`` of their documents'
+    probabilities; ``level`` is the rate they lean on. The weight is the variance of documents within
+    groups over that of the groups' true rates, which is what the groups' means vary beyond the noise of
+    their documents. Only sums over groups reach the driver.
     """
-    many = groups.filter("n >= 5").select("n", "good", prior.alias("m"))
-    row = many.agg(F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - F.col("m"), 2)).alias("between"),
-                   F.sum(F.col("m") * (1 - F.col("m"))).alias("noise"),
-                   F.sum(F.col("n") * F.col("m") * (1 - F.col("m"))).alias("spread"), F.sum("n").alias("n")).first()
-    if not row["n"] or not row["spread"]:
-        return 100.0
-    excess = max(row["between"] - row["noise"], 0.0)
-    return min(max(row["spread"] / excess - 1, MIN_SITE_WEIGHT), 1e6) if excess else 1e6
+    within = F.greatest(F.col("squares") - F.col("good") * F.col("good") / F.col("n"), F.lit(0.0))
+    row = groups.agg(F.sum(within).alias("within"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"),
+                     F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - level, 2)).alias("between")).first()
+    if not row["n"] or row["n"] <= row["groups"]:
+        return MAX_WEIGHT
+    noise = row["within"] / (row["n"] - row["groups"])
+    true_spread = (row["between"] - row["groups"] * noise) / row["n"]
+    return min(max(noise / true_spread, MIN_WEIGHT), MAX_WEIGHT) if true_spread > 0 else MAX_WEIGHT
 
 
 def score_sites(docs: DataFrame) -> DataFrame:
     """Add ``host_rate`` and ``path_rate`` to rows with ``host``, ``path`` and own probability ``p``.
 
-    Sites are small rows of sums made by grouped aggregation. They are joined back on the path,
+    A document's own probability is left out of its host's and path's rates, so that it isn't counted
+    twice. Sites are small rows of sums made by grouped aggregation. They are joined back on the path,
     which Spark broadcasts when small and splits where one site holds much of the corpus.
     """
-    paths = materialize(docs.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("p").alias("good")),
-                        "site-paths")
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    sums = [F.sum(c).alias(c) for c in ("n", "good", "squares")]
+    paths = materialize(docs.groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.sum("p").alias("good"), F.sum(F.col("p") * F.col("p")).alias("squares")), "site-paths")
+    hosts = paths.groupBy("host").agg(*sums)
     total = paths.agg(F.sum("good") / F.sum("n")).first()[0]
     if total is None:
         return docs.withColumns({c: F.lit(None).cast("double") for c in ("corpus_rate", "host_rate", "path_rate")})
-    weight = _spread(hosts, F.lit(total))
-    hosts = hosts.select(F.col("host").alias("h"), ((F.col("good") + weight * total) / (F.col("n") + weight))
-                         .alias("host_rate"))
-    paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("h")))
-    weight = _spread(paths, F.col("host_rate"))
-    rates = paths.select("h", F.col("path").alias("q"), "host_rate",
-                         ((F.col("good") + weight * F.col("host_rate")) / (F.col("n") + weight)).alias("path_rate"))
-    return (docs.join(rates, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("q")))
-            .drop("h", "q").withColumn("corpus_rate", F.lit(total)))
+    host_weight = prior_weight(hosts, F.lit(total))
+    leaning = (F.col("host_good") + host_weight * total) / (F.col("host_n") + host_weight)
+    sites = paths.join(hosts.select(F.col("host").alias("h"), F.col("n").alias("host_n"),
+                                    F.col("good").alias("host_good")), F.col("host").eqNullSafe(F.col("h")))
+    path_weight = prior_weight(sites, leaning)
+    sites = sites.select("h", F.col("path").alias("q"), "n", "good", "host_n", "host_good")
+    joined = docs.join(sites, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("q")))
+    host_rate = (F.col("host_good") - F.col("p") + host_weight * total) / (F.col("host_n") - 1 + host_weight)
+    path_rate = (F.col("good") - F.col("p") + path_weight * F.col("host_rate")) / (F.col("n") - 1 + path_weight)
+    return (joined.withColumn("host_rate", host_rate).withColumn("path_rate", path_rate)
+            .drop("h", "q", "n", "good", "host_n", "host_good").withColumn("corpus_rate", F.lit(total)))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
@@ -100,8 +106,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
 
     ``own`` is the text classifier's probability that the document is good, ``host_rate`` and
     ``path_rate`` the shrunk rates of its site, ``score`` the combined probability and ``kept`` whether
-    it reaches ``KEEP_ABOVE``. Null and empty texts are scored by their (zero) statistics. If the
-    labels do not hold both kinds, every score is 0.5 and everything is kept.
+    it reaches ``KEEP_ABOVE``. Null and empty texts are scored by their (zero) statistics. Repeated rows
+    count as documents of their own. If the labels do not hold both kinds, every score is 0.5 and
+    everything is kept.
     """
     features = materialize(text_evidence(docs, host, path), "text-evidence")
     model = fit_text_classifier(features, labels)

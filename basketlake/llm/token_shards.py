@@ -16,13 +16,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketlake.llm.arrow_text import lean, mixed, slices
 from basketlake.llm.piece_model import UnitEncoder, encode_texts
 from basketlake.llm.sentence_pieces import default_model, piece_model
-from basketlake.session import new_work_dir, table_path
+from basketlake.session import materialize, new_work_dir, table_path
 
 ROW_TOKENS = 2048
 END_OF_TEXT = 2     # follows every document
@@ -30,7 +30,7 @@ PAD = 0             # fills the last row of a shard
 KEY = "training-order"
 ROUNDS = 4
 MANIFEST = ("shard int, path string, first_slot bigint, last_slot bigint, n_documents bigint, n_tokens bigint, "
-            "n_rows bigint, stride int, sha256 string")
+            "n_rows bigint, row_tokens int, stride int, sha256 string")
 
 
 def permuted(positions: np.ndarray, size: int, key: str) -> np.ndarray:
@@ -113,7 +113,7 @@ class ShardWriter:
         self.files.move(self.part, self.path)
         return {"shard": self.shard, "path": self.uri, "first_slot": self.slots[0], "last_slot": self.slots[1],
                 "n_documents": self.n_documents, "n_tokens": self.n_tokens,
-                "n_rows": -(-self.n_tokens // self.row_tokens), "stride": self.row_tokens * self.kind.itemsize,
+                "n_rows": -(-self.n_tokens // self.row_tokens), "row_tokens": self.row_tokens, "stride": self.row_tokens * self.kind.itemsize,
                 "sha256": self.sha.hexdigest()}
 
 
@@ -124,7 +124,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, model_file: str | No
     Each document's ids are followed by ``END_OF_TEXT``; null and empty texts give that id alone. Rows
     hold ``row_tokens`` ids of two bytes (four for large vocabularies) and documents run on across
     rows; the last row of a shard is padded. A repeated task writes the same file again, and a file
-    gets its name only when complete. Files are written when the manifest is evaluated.
+    gets its name only when complete. All files are written before the stored manifest is returned.
     """
     model_file = model_file or default_model()
     slotted, size = with_slots(docs, key)
@@ -150,9 +150,28 @@ def write_shards(docs: DataFrame, folder: str, shards: int, model_file: str | No
 
     schema = pa.schema([("shard", pa.int32()), ("path", pa.string()), ("first_slot", pa.int64()),
                         ("last_slot", pa.int64()), ("n_documents", pa.int64()), ("n_tokens", pa.int64()),
-                        ("n_rows", pa.int64()), ("stride", pa.int32()), ("sha256", pa.string())])
+                        ("n_rows", pa.int64()), ("row_tokens", pa.int32()), ("stride", pa.int32()), ("sha256", pa.string())])
     shard = F.expr(f"cast(slot * {shards} div {max(size, 1)} as int)")
-    return (slotted.repartitionById(shards, shard).sortWithinPartitions("slot").mapInArrow(lean(write), MANIFEST))
+    return materialize(slotted.repartitionById(shards, shard).sortWithinPartitions("slot")
+                       .mapInArrow(lean(write), MANIFEST), "shard-manifest")
+
+
+def read_rows(manifest: list[Row], shard: int = 0, row: int = 0) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Rows of token ids in training order, from ``row`` of ``shard`` on, each with its shard and number.
+
+    A training run that notes the last pair it has used resumes with the one after it; the fixed stride
+    leads straight to its place in the file.
+    """
+    for entry in sorted(manifest, key=lambda r: r["shard"]):
+        if entry["shard"] < shard:
+            continue
+        first = row if entry["shard"] == shard else 0
+        files, path = _open(entry["path"])
+        kind = np.dtype("<u2" if entry["stride"] == entry["row_tokens"] * 2 else "<u4")
+        with files.open_input_file(path) as file:
+            file.seek(first * entry["stride"])
+            for number in range(first, entry["n_rows"]):
+                yield entry["shard"], number, np.frombuffer(file.read(entry["stride"]), kind)
 
 
 def write_document_shards(spark, source_dir: str) -> DataFrame:

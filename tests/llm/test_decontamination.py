@@ -28,3 +28,13 @@ def test_each_occurrence_has_its_own_values(spark):
 def test_a_stock_phrase_is_no_leak_but_a_long_part_is(spark):
     words = [f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(200)]
     assert leaks(spark, " ".join(words), " ".join(words[50:62]), " ".join(words[50:90]), " ".join(words[:120])) == {1, 2}
+
+
+def test_short_items_match_whole_and_documents_without_id_are_reported(spark):
+    assert leaks(spark, "Who wrote Moby Dick?", "Tell me: who wrote moby dick, and when?", "Who wrote Moby?") == {0}
+    assert leaks(spark, "Moby Dick", "Moby Dick") == set()
+    item = "Name the two longest rivers that meet in the old town of Passau"
+    docs = spark.createDataFrame([(None, f"Quiz. {item}", 1), (3, "nothing here", 1)], "doc_id bigint, text string, h int")
+    found = find_leaks(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert [(r.doc_id, r.item_id, r.exact) for r in found.collect()] == [(None, 1, True)]
+    assert find_leaks(docs.limit(0), spark.createDataFrame([], "item_id bigint, text string")).collect() == []

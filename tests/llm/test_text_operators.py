@@ -166,7 +166,7 @@ def test_shards_hold_every_document_once(docs, tmp_path):
     for size in (1, 2, 5, 1000):
         assert sorted(token_shards.permuted(np.arange(size), size, "k")) == list(range(size))
     stored = materialize(docs, "shard-input")
-    manifest = token_shards.write_shards(stored, str(tmp_path / "out"), 3, row_tokens=16).collect()
+    manifest = token_shards.write_shards(stored, str(tmp_path / "out"), 3, row_tokens=16).orderBy("shard").collect()
     assert sum(r.n_documents for r in manifest) == len(TEXTS)
     ids = np.concatenate([np.fromfile(r.path, "<u2")[:r.n_tokens] for r in manifest])
     ends = np.flatnonzero(ids == token_shards.END_OF_TEXT)
@@ -174,6 +174,23 @@ def test_shards_hold_every_document_once(docs, tmp_path):
     texts = sentence_pieces.decode_ids(model, np.delete(ids, ends),
                                        np.concatenate(([0], ends - np.arange(len(ends))))).to_pylist()
     assert Counter(texts) == Counter(t or "" for t in TEXTS)
+    rows = list(token_shards.read_rows(manifest))
+    stored_ids = np.concatenate([np.fromfile(r.path, "<u2") for r in manifest])
+    assert np.array_equal(np.concatenate([r[2] for r in rows]), stored_ids)
+    resumed = list(token_shards.read_rows(manifest, *rows[7][:2]))
+    assert [r[:2] for r in resumed] == [r[:2] for r in rows[7:]] and np.array_equal(resumed[0][2], rows[7][2])
+
+
+def test_all_shards_are_written_before_the_manifest_is_read(docs, tmp_path):
+    token_shards.write_shards(docs, str(tmp_path / "out"), 3, row_tokens=16).limit(1).collect()
+    assert len(list((tmp_path / "out").glob("*.bin"))) == 3
+
+
+def test_lines_of_a_table_with_clashing_columns(spark):
+    columns = "doc_id bigint, text string, dropped int, line string, at int, first int, near boolean"
+    table = spark.createDataFrame([(1, "Menu\nmine", 1, "x", 1, 1, True), (2, "Menu\nyours", 1, "x", 1, 1, True)], columns)
+    assert {r.doc_id: (r.text, r.dropped) for r in line_dedup.dedup_lines(table).collect()} == {
+        1: ("Menu\nmine", 1), 2: ("yours", 1)}
 
 
 def test_urls(spark):
