@@ -13,6 +13,7 @@ from basketlake.operators import recommend as rec
 from basketlake.operators import reorder_model as rm
 from basketlake.operators.ranking import global_positions
 from basketlake.operators.similarity import approx_similar_products, similar_products
+from basketlake.plans.next_basket import best_threshold
 
 
 def random_scores(n=300, seed=1):
@@ -173,3 +174,10 @@ def test_last_order_is_held_out_and_new_shoppers_are_judged_by_earlier_orders(sp
     best = rec.content_recommend(spark.createDataFrame([(1, 5, 0.3), (1, 4, 0.3), (1, 9, 0.8)],
                                                        "user_id bigint, product_id bigint, score double"), 2)
     assert sorted((r["rank"], r.product_id) for r in best.collect()) == [(1, 9), (2, 4)]
+
+
+def test_threshold_of_the_next_basket_has_the_best_f1(spark):
+    scored = spark.createDataFrame([(0.9, 1), (0.6, 0), (0.4, 1), (0.3, 1), (0.2, 0), (0.1, 0)],
+                                   "probability double, label int")
+    assert best_threshold(scored) == 0.3
+    assert best_threshold(scored.filter("label = 0")) == 0.5
