@@ -138,6 +138,7 @@ def data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float
                       lake_root: str | None = None, fail_run: bool = False) -> DataFrame:
     """Check every layer; write the report, and to quarantine the rows behind failed null rates.
 
+    Then the run's outcome is written beside the report (``run_status``): failed if any check did.
     Returns the report. With ``fail_run``, any failed check ends the run with an error after that.
     Output goes to ``lake_root``, or else to a new folder below the shared one.
     """
@@ -153,6 +154,9 @@ def data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float
             missing = missing | F.isnan(column)
         write_quarantine(sources[table].filter(missing), lake_path(root, "quarantine", table),
                          f"null_rate {column}", f"quality-gate-{column}")
+    failed = report.filter(~F.col("passed")).count()
+    spark.createDataFrame([("failed" if failed else "passed", failed)], "status string, failed_checks bigint") \
+        .write.mode("overwrite").json(f"{root}/run_status")
     if fail_run:
         quality.enforce_gate(report)
     return report

@@ -1,5 +1,6 @@
 """Repeated runs into one lake, and features that must not depend on who has a train order."""
 
+from basketlake.plans.exploration import data_quality_gate
 from basketlake.contracts import BRONZE_BY_TABLE
 from basketlake.operators.features import before_targets
 from basketlake.plans.silver import run_silver_orders
@@ -19,3 +20,10 @@ def test_history_keeps_shoppers_without_a_target(spark):
     rows = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 9)], "user_id int, order_number int")
     targets = spark.createDataFrame([(1, 2)], "user_id int, order_number int")
     assert sorted(tuple(r) for r in before_targets(rows, targets).collect()) == [(1, 1), (2, 1), (2, 9)]
+
+
+def test_quality_gate_records_the_outcome_of_the_run(spark, odd, tmp_path):
+    report = data_quality_gate(spark, odd, lake_root=str(tmp_path))
+    failed = report.filter("not passed").count()
+    status = spark.read.json(f"{tmp_path}/run_status").first()
+    assert (status["status"], status["failed_checks"]) == ("failed" if failed else "passed", failed)
