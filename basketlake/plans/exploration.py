@@ -142,8 +142,16 @@ def data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float
     Returns the report. With ``fail_run``, any failed check ends the run with an error after that.
     Output goes to ``lake_root``, or else to a new folder below the shared one.
     """
-    t = LakeTables(spark, source_dir)
-    root = lake_root or new_work_dir(spark, "quality-gate")
+    report = check_layers(LakeTables(spark, source_dir), lake_root or new_work_dir(spark, "quality-gate"),
+                          max_null_rate)
+    if fail_run:
+        quality.enforce_gate(report)
+    return report
+
+
+def check_layers(t: LakeTables, root: str, max_null_rate: float) -> DataFrame:
+    """Write the report of every layer, the rows behind failed null rates and the outcome below ``root``."""
+    spark = t.spark
     layer_report(t, max_null_rate).write.mode("overwrite").parquet(f"{root}/report")
     report = spark.read.parquet(f"{root}/report")
     sources = {"basket_orders": t.orders, "order_products_prior": t.prior, "products": t.products}
@@ -157,8 +165,6 @@ def data_quality_gate(spark: SparkSession, source_dir: str, max_null_rate: float
     failed = report.filter(~F.col("passed")).count()
     spark.createDataFrame([("failed" if failed else "passed", failed)], "status string, failed_checks bigint") \
         .write.mode("overwrite").json(f"{root}/run_status")
-    if fail_run:
-        quality.enforce_gate(report)
     return report
 
 

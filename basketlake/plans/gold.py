@@ -76,17 +76,19 @@ def approx_similar_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_reorder_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold reorder table; the job refuses to publish a feature column that is entirely null."""
-    t = LakeTables(spark, source_dir)
+    return write_reorder_features(LakeTables(spark, source_dir), new_work_dir(spark, "gold-reorder"))
+
+
+def write_reorder_features(t: LakeTables, out_dir: str) -> DataFrame:
     filled = Observation("gold_reorder_filled")
     gold = t.gold_reorder.observe(filled, F.count(F.lit(1)).alias("_rows"),
                                   *[F.count(c).alias(c) for c in feat.FEATURE_COLUMNS])
-    out_dir = new_work_dir(spark, "gold-reorder")
     gold.write.mode("overwrite").parquet(out_dir)
     present = filled.get
     empty = [c for c in feat.FEATURE_COLUMNS if present[c] == 0]
     if empty and present["_rows"] > 0:
         raise ValueError(f"feature columns entirely null: {empty}")
-    return spark.read.parquet(out_dir)
+    return t.spark.read.parquet(out_dir)
 
 
 def gold_recommendation_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,13 +110,16 @@ def popularity_baseline(spark: SparkSession, source_dir: str, k: int = 20) -> Da
 
 def als_recommend(spark: SparkSession, source_dir: str) -> DataFrame:
     """ALS top-20 per shopper; user and product factors are saved beside the top-20 table."""
-    t = LakeTables(spark, source_dir)
-    model = rec.fit_als(feat.interaction_matrix(t.purchases))
-    root = new_work_dir(spark, "als")
+    return write_recommendations(feat.interaction_matrix(LakeTables(spark, source_dir).purchases),
+                                 new_work_dir(spark, "als"))
+
+
+def write_recommendations(interactions: DataFrame, root: str) -> DataFrame:
+    model = rec.fit_als(interactions)
     rec.save_factors(model, root)
     top = rec.als_top_n(model, 20)
     top.write.mode("overwrite").parquet(f"{root}/top20")
-    return spark.read.parquet(f"{root}/top20")
+    return interactions.sparkSession.read.parquet(f"{root}/top20")
 
 
 def evaluate_recommenders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,20 +168,23 @@ def dataset_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(root).select("user_id", "product_id", "target", "split", "label")
 
 
-def _fit(spark: SparkSession, source_dir: str, features=None, trees: int = rm.TREES):
-    t = LakeTables(spark, source_dir)
+def _fit(t: LakeTables, features=None, trees: int = rm.TREES):
     training, test = reorder_datasets(t)
     training = training.checkpoint(eager=True)
     features = features or feat.FEATURE_COLUMNS
     model = rm.train_gbt(training.filter(F.col("split") == "train"), features, trees=trees)
-    return t, training, test, model, features
+    return training, test, model, features
 
 
 def train_reorder_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the reorder classifier, save it with its splits, score the train orders'
     candidates and record the run's F1, precision, recall and AUC."""
-    t, training, test, model, features = _fit(spark, source_dir)
-    root = new_work_dir(spark, "reorder-model")
+    return write_reorder_model(LakeTables(spark, source_dir), new_work_dir(spark, "reorder-model"))
+
+
+def write_reorder_model(t: LakeTables, root: str) -> DataFrame:
+    spark = t.spark
+    training, test, model, features = _fit(t)
     model.write().overwrite().save(f"{root}/model")
     training.write.mode("overwrite").partitionBy("split").parquet(f"{root}/splits/training")
     test.write.mode("overwrite").parquet(f"{root}/splits/test")
@@ -191,7 +199,7 @@ def train_reorder_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, _, _, model, features = _fit(spark, source_dir)
+    _, _, model, features = _fit(LakeTables(spark, source_dir))
     return spark.createDataFrame(rm.importances(model, features, 10), "rank int, feature string, importance double")
 
 
