@@ -3,7 +3,8 @@
 A template is license wording in which ``[[ ... ]]`` encloses words that may be missing and
 ``{{n}}`` stands for up to ``n`` words that may be replaced, such as a name or a version. Each
 template is compiled to an automaton over words; text is accepted where all mandatory wording
-follows exactly. Words are runs of digits, letters a-z (A-Z lower-cased) and non-ASCII characters.
+follows exactly, so a condition added to the wording or changed in it leaves no label. Words are
+runs of digits, letters a-z (A-Z lower-cased) and non-ASCII characters.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from basketlake.llm.arrow_text import lean, slices, text_bytes, word_spans
+from basketlake.llm.license_texts import TEMPLATES
 from basketlake.session import table_path
 
 # Short phrases that name a license, with the label of each.
@@ -26,18 +28,6 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Wording of longer notices, marked up, with the label of each.
-TEMPLATES = {
-    "licensed under the apache license version 2 [[0]] [[the license]]": "apache-2",
-    "permission is hereby granted free of charge to any person obtaining a copy of this "
-    "[[font]] software and associated documentation files": "mit",
-    "licensed under [[the]] [[a]] [[creative commons]] cc by nc [[sa]] [[nd]] [[4 0]] [[3 0]]": "cc-by-nc",
-    "licensed under the gnu [[lesser]] [[affero]] general public license [[version]] [[2]] [[3]]": "gpl",
-    "under the terms of the gnu {{1}} general public license": "gpl",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "copyright {{6}} all rights reserved": "all-rights-reserved",
-}
-
 WORD_BYTE = np.zeros(256, bool)
 WORD_BYTE[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 SCHEMA = ("doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, "
@@ -60,7 +50,7 @@ class TokenAutomaton:
     @classmethod
     def compile(cls, template: str, label: str) -> "TokenAutomaton":
         out, at, opened = cls(label), 0, []
-        for token in re.findall(r"\[\[|\]\]|\{\{\d+\}\}|[^\s\[\]{}]+", template):
+        for token in re.findall(r"\[\[|\]\]|\{\{\d+\}\}|[0-9a-z\x80-\U0010ffff]+", template.lower()):
             if token == "[[":
                 opened.append(at)
             elif token == "]]":

@@ -111,7 +111,8 @@ def test_licenses(spark):
     assert got[0] == (9, 2, 1, 5, "mit", "mit")
     assert got[1] == got[2] == (0, 0, None, None, "", "")
     assert got[3] == (6, 1, 1, 1, "apache-2", "apache-2")
-    assert got[4][4] == "cc-by-nc" and got[5][4:] == ("", "gpl") and got[6][5] == ""
+    assert got[4][4] == "cc-by-nc" and got[6][5] == ""
+    assert got[5][4:] == ("", "")   # names a license, but isn't its notice
 
 
 def test_leaks_with_other_numbers(spark):
