@@ -10,6 +10,7 @@ from basketlake.operators import recommend as rec
 from basketlake.operators import reorder_model as rm
 from basketlake.operators import similarity as sim
 from basketlake.operators.clickstream import parse_click_events, sessions_by_id, sessions_by_gap
+from basketlake.operators.explain import explain_scores, strongest_features
 from basketlake.plans.silver import (SILVER_ORDER_ITEMS_PRIOR_SQL, SILVER_ORDER_ITEMS_TRAIN_SQL,
                                      SILVER_ORDERS_SQL, SILVER_PRODUCTS_SQL)
 from basketlake.plans.lake_jobs import PARSED_CLICKS_SQL, SILVER_CLICKSTREAM_SQL
@@ -203,6 +204,17 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rm.importances(model, features, 10), "rank int, feature string, importance double")
 
 
+def explain_reorder_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each feature adds to every score of the reorder model; the strongest ten are stored beside it."""
+    _, test, model, features = _fit(LakeTables(spark, source_dir))
+    root = new_work_dir(spark, "reorder-explained")
+    model.write().save(f"{root}/model")
+    explain_scores(model, f"{root}/model", test, features).write.parquet(f"{root}/scores")
+    explained = spark.read.parquet(f"{root}/scores")
+    strongest_features(explained).write.parquet(f"{root}/strongest_features")
+    return explained
+
+
 def tune_reorder_model(spark: SparkSession, source_dir: str, trials: int = 20, trees: int = rm.TREES) -> DataFrame:
     t = LakeTables(spark, source_dir)
     training, _ = reorder_datasets(t)
