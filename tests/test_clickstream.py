@@ -143,7 +143,7 @@ def test_silver_stream_equals_batch_wherever_it_stops(spark, monkeypatch, tmp_pa
     streams.run_silver_clickstream(spark, landing, lake, ckpt)
     df.filter("seq_no > 40").write.mode("append").parquet(landing)
     if stop != "none":
-        write = streams._replace_batch
+        write = streams.replace_batch
 
         def interrupted(rows, path, partition_by):
             if "year" in partition_by and stop == "before events":
@@ -153,7 +153,7 @@ def test_silver_stream_equals_batch_wherever_it_stops(spark, monkeypatch, tmp_pa
                 raise RuntimeError("stopped")
 
         with monkeypatch.context() as patch:
-            patch.setattr(streams, "_replace_batch", interrupted)
+            patch.setattr(streams, "replace_batch", interrupted)
             with pytest.raises(Exception):
                 streams.run_silver_clickstream(spark, landing, lake, ckpt)
     for _ in range(2):   # restarting without new input changes nothing
