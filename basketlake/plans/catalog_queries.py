@@ -90,6 +90,11 @@ def conform_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog_api.conform_records(LakeTables(spark, source_dir).catalog_pages)
 
 
+def listing_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every item of the catalog listing as the endpoint sent it, page by page."""
+    return catalog_api.listing_items(LakeTables(spark, source_dir).catalog_pages)
+
+
 def aisles_from_api(spark: SparkSession, source_dir: str) -> DataFrame:
     """Elements of the latest successful aisles response as typed rows."""
     rows = catalog_api.dimension_rows(LakeTables(spark, source_dir).catalog_pages, "aisles", "aisle_id", "aisle")

@@ -93,6 +93,18 @@ def bronze_product_rows(catalog_pages: DataFrame) -> DataFrame:
     return typed.select("product_id", "product_name", "aisle_id", "department_id", "run_date")
 
 
+def listing_items(catalog_pages: DataFrame) -> DataFrame:
+    """Items of a landed listing as JSON text, by page and position in the page.
+
+    Each page is its latest successful response. Fails unless pages 1 to the last one that the first
+    announces are there and hold the announced total.
+    """
+    envelopes = decode_envelopes(latest_responses(catalog_pages, "products")).withColumn("page", F.col("request_page"))
+    _, _, pages = check_listing(envelopes)
+    items = envelope_items(envelopes.filter(F.col("page").between(1, pages)))
+    return items.select("page", "item_index", F.to_json("item").alias("item"))
+
+
 def conform_records(catalog_pages: DataFrame) -> DataFrame:
     """Every listing item checked against the product record.
 
@@ -148,36 +160,6 @@ def _http_fetcher(options: dict):
     return fetch
 
 
-def _replay_fetcher(options: dict):
-    """Answers a page request with the latest successful landed response for that page."""
-    path = options["responses_path"]
-    endpoint = options.get("endpoint", "products")
-
-    def fetch(page: int) -> dict | None:
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        table = ds.dataset(path).to_table(
-            columns=["fetch_id", "fetched_at", "body"],
-            filter=(pc.field("endpoint") == endpoint) & (pc.field("http_status") == 200)
-            & (pc.field("page") == page))
-        if table.num_rows == 0:
-            return None
-        rows = sorted(zip(table.column("fetched_at").to_pylist(), table.column("fetch_id").to_pylist(),
-                          table.column("body").to_pylist()), key=lambda r: (r[0], r[1]))
-        return json.loads(rows[-1][2])
-
-    return fetch
-
-
-def make_fetcher(options: dict):
-    if "url" in options:
-        return _http_fetcher(options)
-    if "responses_path" in options:
-        return _replay_fetcher(options)
-    raise ValueError("catalog_api needs option 'url' or 'responses_path'")
-
-
 try:
     from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -189,7 +171,7 @@ try:
     class CatalogListingReader(DataSourceReader):
         def __init__(self, options: dict):
             self.options = dict(options)
-            first = make_fetcher(self.options)(1)
+            first = _http_fetcher(self.options)(1)
             if not first:
                 raise IncompleteListing("page 1 of the listing is missing")
             self.total = int(first["total"])
@@ -200,7 +182,7 @@ try:
             return [_PagePartition(p) for p in range(1, pages + 1)]
 
         def read(self, partition):
-            doc = make_fetcher(self.options)(partition.page)
+            doc = _http_fetcher(self.options)(partition.page)
             if doc is None:
                 raise IncompleteListing(f"page {partition.page} is missing")
             for i, item in enumerate(doc.get("items") or [], start=1):
@@ -210,8 +192,8 @@ try:
         """``spark.read.format("catalog_listing")``: one partition per page of the listing.
 
         Page 1 is fetched while planning to learn total and page_size; pages 2..N are then
-        fetched in parallel by the tasks. Options: ``url`` (live endpoint) or
-        ``responses_path`` (replay of landed raw responses).
+        fetched in parallel by the tasks. Options: ``url`` of the endpoint, and optionally
+        ``page_size``, ``timeout`` (seconds) and ``retries``.
         """
 
         @classmethod

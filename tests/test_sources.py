@@ -136,20 +136,31 @@ def test_short_listing_fails(spark):
         catalog_api.bronze_product_rows(pages)
 
 
-def test_paged_source_replays_landed_responses(spark):
-    root = scratch()
+def test_listing_items_come_from_the_latest_responses(spark):
     items1 = [{"product_id": i, "product_name": f"p{i}"} for i in range(1000)]
     items2 = [{"product_id": 1000 + i, "product_name": "q"} for i in range(5)]
     pages = responses(spark, [("products", 1, 200, listing(1005, 1, items1)),
                               ("products", 2, 504, "{}"),
                               ("products", 2, 200, listing(1005, 2, items2)),
                               ("products", 2, 200, listing(1005, 2, items2))])
-    pages.write.parquet(f"{root}/responses")
-    fetched = catalog_api.fetch_listing(spark, responses_path=f"{root}/responses")
-    rows = fetched.collect()
+    rows = catalog_api.listing_items(pages).collect()
     assert len(rows) == 1005
     assert {(r.page, r.item_index) for r in rows} == {(1, i) for i in range(1, 1001)} | {(2, i) for i in range(1, 6)}
     assert json.loads([r.item for r in rows if r.page == 2 and r.item_index == 5][0]) == items2[4]
+    with pytest.raises(catalog_api.IncompleteListing):
+        catalog_api.listing_items(pages.filter("page = 1")).collect()
+
+
+def test_listing_is_fetched_page_by_page(spark):
+    root, items = scratch(), [{"product_id": i, "product_name": f"é{i}"} for i in range(5)]
+    for page in (1, 2, 3):   # files take the place of an endpoint
+        answer = {"total": 5, "page": page, "page_size": 2, "items": items[2 * page - 2:2 * page]}
+        with open(f"{root}/products?page={page}&page_size=2", "w") as body:
+            json.dump(answer, body)
+    fetched = catalog_api.fetch_listing(spark, url=f"file://{root}", page_size="2")
+    rows = fetched.orderBy("page", "item_index").collect()
+    assert [(r.page, r.item_index) for r in rows] == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)]
+    assert [json.loads(r.item) for r in rows] == items
 
 
 def test_listing_pages_and_documents(spark):
