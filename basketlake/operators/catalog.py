@@ -67,6 +67,12 @@ def product_lookup(products: DataFrame, requested_ids: DataFrame, id_col: str =
     return products.join(ids, "product_id", "left_semi").select(*PRODUCT_COLUMNS)
 
 
+def newest_snapshot(df: DataFrame) -> DataFrame:
+    """Rows of the newest run date, so ids that it no longer lists are left out."""
+    newest = df.agg(F.max("run_date").alias("run_date"))   # one row
+    return df.join(F.broadcast(newest), "run_date", "left_semi")
+
+
 def latest_labels(df: DataFrame, key: str, label: str) -> DataFrame:
     """Newest snapshot label per id, unchanged (at most 65,536 smallint ids)."""
     rows = df.filter(F.col(key).isNotNull())

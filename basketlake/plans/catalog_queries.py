@@ -64,7 +64,8 @@ def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def list_departments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Departments of the newest snapshot in id order, with position."""
-    return catalog.list_dimension(LakeTables(spark, source_dir).departments, "department_id", "department")
+    departments = catalog.newest_snapshot(LakeTables(spark, source_dir).departments)
+    return catalog.list_dimension(departments, "department_id", "department")
 
 
 def normalized_aisle_labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,7 +150,8 @@ FROM ({SILVER_PRODUCTS_SQL})"""
 
 LIST_DEPARTMENTS_SQL = """
 WITH d AS (SELECT department_id, department, row_number() OVER (
-             PARTITION BY department_id ORDER BY run_date DESC, department) AS rn FROM departments)
+             PARTITION BY department_id ORDER BY department) AS rn FROM departments
+           WHERE run_date = (SELECT max(run_date) FROM departments))
 SELECT CAST(row_number() OVER (ORDER BY department_id) AS INTEGER) AS position, department_id, department
 FROM d WHERE rn = 1"""
 

@@ -130,6 +130,15 @@ def test_bronze_products_types_and_totals(spark):
     assert aisles == [(1, "x\t"), (2, " y")]
 
 
+def test_newest_snapshot_leaves_out_retired_ids(spark):
+    rows = [(1, "old", D1), (2, "retired", D1), (1, "new", D2), (3, "added", D2)]
+    departments = spark.createDataFrame(rows, BRONZE_DEPARTMENTS.schema)
+    listed = catalog.list_dimension(catalog.newest_snapshot(departments), "department_id", "department")
+    assert sorted(map(tuple, listed.select("position", "department_id", "department").collect())) == [
+        (1, 1, "new"), (2, 3, "added")]
+    assert catalog.newest_snapshot(departments.limit(0)).count() == 0
+
+
 def test_short_listing_fails(spark):
     pages = responses(spark, [("products", 1, 200, listing(5, 1, [{"product_id": 1}]))])
     with pytest.raises(catalog_api.IncompleteListing):
