@@ -14,6 +14,7 @@ from basketlake.operators import reorder_model as rm
 from basketlake.operators.ranking import global_positions
 from basketlake.operators.similarity import approx_similar_products, similar_products
 from basketlake.plans.next_basket import best_threshold
+from basketlake.plans.tables import LakeTables
 
 
 def random_scores(n=300, seed=1):
@@ -104,6 +105,14 @@ def test_similar_products_match_dense_cosine(spark):
         assert math.isclose(r.similarity, round(s[r.product_id, r.similar_product_id], 6), abs_tol=1e-6)
 
 
+def test_approximate_neighbours_find_nine_tenths_of_the_exact_ones(spark, sf01):
+    vectors = LakeTables(spark, sf01).tfidf
+    exact, approx = ({(r.product_id, r.similar_product_id): r.similarity for r in find(vectors, 50).collect()}
+                     for find in (similar_products, approx_similar_products))
+    assert len(exact) > 0 and len(exact.keys() & approx.keys()) >= 0.9 * len(exact)
+    assert all(math.isclose(exact[pair], approx[pair], abs_tol=1e-6) for pair in exact.keys() & approx.keys())
+
+
 def test_split_is_exact_per_user_and_stable(spark):
     rows = [(u, p, p % 2) for u in range(5) for p in range(u * 7 + 3)]
     df = spark.createDataFrame(rows, "user_id long, product_id long, label int")
