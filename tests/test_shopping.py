@@ -35,6 +35,15 @@ def test_recency_skips_orders_without_lines_and_unknown_gaps(spark):
                                          (2, 300, 2, 1, 5.0, 0), (2, 400, 1, 1, 1.0, 0)]
 
 
+def test_recency_counts_repeated_lines_once_without_hashing_every_line(spark):
+    prior = spark.createDataFrame([(1, 11, 1, 0, 0, None), (1, 12, 2, 0, 0, 5.0)], ORDERS)
+    targets = spark.createDataFrame([(1, 13, 3, 0, 0, 2.0)], ORDERS)
+    lines = spark.createDataFrame([(11, 100), (12, 100), (12, 100), (None, 100)], "order_id bigint, product_id bigint")
+    found = baskets.candidates_by_recency(lines, prior, targets, lines)
+    assert [tuple(r) for r in found.collect()] == [(1, 100, 1, 2, 2.0, 0)]
+    assert "HashAggregate(keys=[order_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_training_rows_never_see_later_orders(spark):
     orders = [(1, 11, 1, 1, 8, None), (1, 12, 2, 2, 9, 5.0), (1, 13, 3, 3, 10, 7.0), (1, 14, 4, 4, 11, 3.0)]
     lines = [(11, 100), (11, 200), (13, 100), (14, 100), (14, 300)]   # order 12 has no lines
